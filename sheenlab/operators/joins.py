@@ -1,0 +1,30 @@
+"""Key joins with a size check before broadcasting.
+
+A key set is broadcast only when a count proves it is small; otherwise the join
+is a shuffle join, where adaptive execution splits skewed partitions (one
+product may hold a large share of all reviews).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set (rows) that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``keys`` for broadcast when it has at most ``limit`` rows, else return it as is."""
+    n = keys.limit(limit + 1).count()
+    return F.broadcast(keys) if n <= limit else keys
+
+
+def semi_join(big: DataFrame, keys: DataFrame, on: str | list[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``big`` whose key occurs in ``keys``; each row at most once, whatever the repeats in ``keys``."""
+    return big.join(bounded_broadcast(keys, limit), on=on, how="left_semi").select(*big.columns)
+
+
+def inner_join(big: DataFrame, small: DataFrame, on: str | list[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Inner join of a large table to a table that is usually small, broadcasting it only when it is."""
+    return big.join(bounded_broadcast(small, limit), on=on, how="inner")
