@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from sheenlab.operators.catalog import latest_versions
 from sheenlab.session import ensure_checkpoint_dir
-from sheenlab.sources.tables import overwrite_table, read_table
+from sheenlab.sources.tables import overwrite_table, path_exists, read_table
 
 BUCKET_COLUMN = "_bucket"
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return read_table(spark, path)
     except AnalysisException:
