@@ -79,3 +79,37 @@ def catalog_latest_by_barcode(spark: SparkSession, tables_dir: str) -> DataFrame
     """Upsert the catalogue into a trusted table keyed by barcode, newest version winning; return the table."""
     path = fresh_workspace(spark, "catalog_latest_by_barcode") + "/trusted/catalog/beauty_catalog_current"
     return upsert_latest(spark, _catalog(spark, tables_dir), path, key="code")
+
+
+# Reference SQL (DuckDB over the raw tables registered as views), used as an
+# independent check of the jobs above.
+_CATALOG_PAIRS_SQL = """
+WITH tokens AS (
+    SELECT trim(unnest(string_split(categories, ',')), ' ') AS category, trim(brands, ' ') AS brand
+    FROM beauty_catalog WHERE categories IS NOT NULL
+), pairs AS (
+    SELECT category, brand FROM tokens WHERE brand IS NOT NULL AND brand <> ''
+), counts AS (
+    SELECT category, brand, count(*)::BIGINT AS n FROM pairs GROUP BY category, brand
+), ranked AS (
+    SELECT category, brand, n,
+           row_number() OVER (PARTITION BY category ORDER BY n DESC, brand)::INTEGER AS rank
+    FROM counts
+)
+"""
+
+CATEGORY_VOCABULARY_SQL = """
+SELECT DISTINCT trim(unnest(string_split(categories, ',')), ' ') AS category
+FROM beauty_catalog WHERE categories IS NOT NULL
+ORDER BY category LIMIT 1000
+"""
+
+CATEGORY_BRAND_COUNTS_SQL = _CATALOG_PAIRS_SQL + "SELECT category, brand, n FROM counts"
+
+TOP_BRANDS_PER_CATEGORY_SQL = _CATALOG_PAIRS_SQL + "SELECT category, rank, brand, n FROM ranked WHERE rank <= 10"
+
+CATEGORY_BRAND_REPORT_SQL = _CATALOG_PAIRS_SQL + """
+SELECT category, count(*)::BIGINT AS n_brands, string_agg(brand, ', ' ORDER BY rank) AS top_brands
+FROM ranked WHERE rank <= 10
+GROUP BY category ORDER BY n_brands DESC, category LIMIT 100
+"""

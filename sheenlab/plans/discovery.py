@@ -40,3 +40,16 @@ def product_id_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passkey_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's review-feed key from its first readable configuration script holding one."""
     return first_key_per_group(read_input(spark, tables_dir, "config_scripts"))
+
+
+# Reference SQL (DuckDB over the raw tables registered as views).
+PASSKEY_DISCOVERY_SQL = """
+WITH keyed AS (
+    SELECT site, priority, script_id,
+           nullif(regexp_extract(text, '(?i)[''"](?:passkey|apikey)[''"]\\s*[:=]\\s*[''"]([^''"]+)[''"]', 1), '') AS passkey
+    FROM config_scripts
+)
+SELECT site, arg_min(passkey, (priority, script_id)) FILTER (WHERE passkey IS NOT NULL) AS passkey,
+       arg_min(script_id, (priority, script_id)) FILTER (WHERE passkey IS NOT NULL) AS script_id
+FROM keyed GROUP BY site
+"""

@@ -102,3 +102,33 @@ def table_row_counts(spark: SparkSession, tables_dir: str, tables: tuple[str, ..
     """Rows, distinct rows and all-missing rows of every raw input table."""
     parts = [profiling.row_counts(read_input(spark, tables_dir, t), t) for t in tables]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB over the raw tables registered as views).
+_TRUSTED_PRODUCTS_SQL = """
+WITH trusted AS (
+    SELECT DISTINCT * FROM product_info
+    WHERE NOT (product_id IS NULL AND product_name IS NULL AND brand_id IS NULL AND brand_name IS NULL
+               AND loves_count IS NULL AND (rating IS NULL OR isnan(rating)) AND reviews IS NULL
+               AND size IS NULL AND (price_usd IS NULL OR isnan(price_usd)) AND primary_category IS NULL
+               AND tertiary_category IS NULL AND highlights IS NULL AND ingredients IS NULL
+               AND limited_edition IS NULL AND online_only IS NULL AND out_of_stock IS NULL
+               AND child_count IS NULL)
+)
+"""
+
+PRIMARY_CATEGORY_COUNTS_SQL = _TRUSTED_PRODUCTS_SQL + """
+SELECT primary_category, count(*)::BIGINT AS n FROM trusted
+WHERE primary_category IS NOT NULL GROUP BY primary_category
+"""
+
+TOP_BRANDS_BY_PRODUCTS_SQL = _TRUSTED_PRODUCTS_SQL + """
+SELECT brand_name, count(*)::BIGINT AS n FROM trusted
+WHERE brand_name IS NOT NULL GROUP BY brand_name ORDER BY n DESC, brand_name LIMIT 10
+"""
+
+DISTINCT_PRIMARY_CATEGORIES_SQL = _TRUSTED_PRODUCTS_SQL + "SELECT DISTINCT primary_category FROM trusted"
+
+APPROX_PRICE_COUNT_SQL = _TRUSTED_PRODUCTS_SQL + """
+SELECT count(*)::BIGINT AS n FROM trusted WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)
+"""

@@ -57,3 +57,33 @@ def first_seen_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def config_url_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured URLs sorted into config scripts, direct feed calls and review traffic."""
     return url_kinds(read_input(spark, tables_dir, "request_log"))
+
+
+# Reference SQL (DuckDB over the raw tables registered as views).
+FIRST_SEEN_URLS_SQL = """
+SELECT url, min(seq) AS first_seq, min(captured_at) AS first_captured_at, count(*)::BIGINT AS n
+FROM request_log GROUP BY url
+"""
+
+REVIEW_URL_TRIAGE_SQL = """
+SELECT url, min(seq) AS first_seq FROM request_log
+WHERE contains(lower(url), 'bazaarvoice') OR contains(lower(url), 'reviews.json')
+   OR contains(lower(url), '/reviews') OR contains(lower(url), 'review?') OR contains(lower(url), 'ugc')
+GROUP BY url
+"""
+
+CONFIG_URL_TRIAGE_SQL = """
+WITH per_url AS (SELECT url, min(seq) AS first_seq, count(*)::BIGINT AS n FROM request_log GROUP BY url),
+kinds AS (
+    SELECT url, 'config' AS kind FROM per_url
+    WHERE contains(lower(url), 'api-config.js') OR contains(lower(url), 'swat_reviews-config.js')
+       OR contains(lower(url), 'rating_summary-config.js')
+    UNION ALL
+    SELECT url, 'feed_call' FROM per_url WHERE contains(lower(url), 'data/reviews.json')
+    UNION ALL
+    SELECT url, 'review' FROM per_url
+    WHERE contains(lower(url), 'bazaarvoice') OR contains(lower(url), 'reviews.json')
+       OR contains(lower(url), '/reviews') OR contains(lower(url), 'review?') OR contains(lower(url), 'ugc')
+)
+SELECT k.url, k.kind, p.first_seq, p.n FROM kinds k JOIN per_url p USING (url)
+"""

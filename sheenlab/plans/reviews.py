@@ -179,3 +179,73 @@ def approx_reviewers_per_product(spark: SparkSession, tables_dir: str, rsd: floa
         F.count(F.lit(1)).alias("n_reviews"),
         F.approx_count_distinct("author_id", rsd).cast("double").alias("n_authors_approx"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables registered as views).
+_TRUSTED_REVIEWS_SQL = """
+WITH dedup AS (
+    SELECT DISTINCT * FROM product_reviews
+    WHERE NOT (review_id IS NULL AND author_id IS NULL AND rating IS NULL
+               AND (is_recommended IS NULL OR isnan(is_recommended))
+               AND (helpfulness IS NULL OR isnan(helpfulness))
+               AND total_feedback_count IS NULL AND total_neg_feedback_count IS NULL
+               AND total_pos_feedback_count IS NULL AND submission_time IS NULL AND review_text IS NULL
+               AND review_title IS NULL AND skin_tone IS NULL AND skin_type IS NULL AND product_id IS NULL
+               AND brand_name IS NULL AND shard IS NULL AND loaded_at IS NULL)
+), trusted AS (
+    SELECT * REPLACE (lower(review_text) AS review_text) FROM dedup
+), flagged AS (
+    SELECT *, coalesce(regexp_matches(lower(regexp_replace(review_text, '[!-/:-@\\[-`{-~]', '', 'g')),
+                                      'love|like|amazing|great|perfect|awesome|wonderful|excellent'), false)
+              AS is_positive
+    FROM trusted
+), mart AS (
+    SELECT product_id, review_text, is_positive FROM flagged
+    WHERE shard = 'reviews_0-250'
+      AND product_id IN (SELECT product_id FROM product_info WHERE primary_category = 'Skincare')
+)
+"""
+
+SKINCARE_MART_COUNTS_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT count(*)::BIGINT AS n_reviews, count(DISTINCT product_id)::BIGINT AS n_products FROM mart
+"""
+
+SKINCARE_SENTIMENT_TOTALS_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT count(*)::BIGINT AS n_reviews, count_if(is_positive)::BIGINT AS n_positive FROM mart
+"""
+
+POSITIVE_REVIEWS_SQL = _TRUSTED_REVIEWS_SQL + "SELECT product_id, review_text FROM mart WHERE is_positive"
+
+RATING_SENTIMENT_AGREEMENT_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT rating, count(*)::BIGINT AS n_reviews, count_if(is_positive)::BIGINT AS n_positive,
+       count_if(is_positive) / count(*) AS positive_share
+FROM flagged GROUP BY rating
+"""
+
+BRAND_SENTIMENT_REPORT_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT lower(trim(brand_name, ' ')) AS brand, count(*)::BIGINT AS n_reviews,
+       count_if(is_positive)::BIGINT AS n_positive, count_if(is_positive) / count(*) AS positive_share
+FROM flagged WHERE brand_name IS NOT NULL AND trim(brand_name, ' ') <> ''
+GROUP BY lower(trim(brand_name, ' '))
+"""
+
+CATEGORY_SENTIMENT_REPORT_SQL = _TRUSTED_REVIEWS_SQL + """
+, pairs AS (
+    SELECT DISTINCT product_id, primary_category FROM product_info
+    WHERE product_id IS NOT NULL AND primary_category IS NOT NULL
+)
+SELECT p.primary_category, count(*)::BIGINT AS n_reviews, count_if(f.is_positive)::BIGINT AS n_positive,
+       count_if(f.is_positive) / count(*) AS positive_share
+FROM flagged f JOIN pairs p USING (product_id) GROUP BY p.primary_category
+"""
+
+MONTHLY_REVIEW_VOLUME_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT date_trunc('month', timezone('UTC', submission_time))::DATE AS month, count(*)::BIGINT AS n_reviews,
+       count(DISTINCT product_id)::BIGINT AS n_products, count(DISTINCT author_id)::BIGINT AS n_authors,
+       avg(rating) AS avg_rating
+FROM trusted WHERE submission_time IS NOT NULL GROUP BY 1
+"""
+
+SKINCARE_PRODUCTS_SQL = """
+SELECT DISTINCT product_id FROM product_info WHERE primary_category = 'Skincare' AND product_id IS NOT NULL
+"""
