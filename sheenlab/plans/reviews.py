@@ -63,6 +63,15 @@ def clean_review_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def review_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert product_reviews into a trusted table keyed by review_id (latest loaded version wins); return it."""
+    from sheenlab.operators.upserts import upsert_reviews
+    from sheenlab.session import fresh_workspace
+
+    path = fresh_workspace(spark, "review_upsert_by_id") + "/trusted/retail/reviews_by_id"
+    return upsert_reviews(spark, _reviews(spark, tables_dir), path)
+
+
 def skincare_products(spark: SparkSession, tables_dir: str, category: str = CATEGORY) -> DataFrame:
     """Distinct product ids whose primary_category equals the category exactly."""
     return category_product_ids(_products(spark, tables_dir), category)

@@ -231,3 +231,25 @@ def test_seeded_sample_is_stable_and_exact(spark):
     assert a == b and len(a) == 5
     assert len(seeded_sample(df.limit(3), 5, 42).collect()) == 3
     assert sorted(tuple(r) for r in seeded_sample(df, 5, 7).collect()) != a
+
+
+def test_review_upsert_by_id_batches_in_any_order(spark, odd, tmp_path):
+    from sheenlab.operators.upserts import latest_loaded, upsert_reviews
+    from sheenlab.sources.tables import read_input
+
+    reviews = read_input(spark, odd, "product_reviews")
+    whole = upsert_reviews(spark, reviews, str(tmp_path / "whole"))
+    expected = sorted((tuple(_nan(v) for v in r) for r in latest_loaded(reviews).collect()), key=repr)
+    assert sorted((tuple(_nan(v) for v in r) for r in whole.collect()), key=repr) == expected
+    path = str(tmp_path / "split")
+    parts = reviews.randomSplit([1.0, 1.0, 1.0], seed=5)
+    for part in reversed(parts):
+        table = upsert_reviews(spark, part, path)
+    assert sorted((tuple(_nan(v) for v in r) for r in table.collect()), key=repr) == expected
+    again = upsert_reviews(spark, table, path)
+    assert sorted((tuple(_nan(v) for v in r) for r in again.collect()), key=repr) == expected
+    assert again.select("review_id").distinct().count() == again.count()
+
+
+def _nan(v):
+    return "NaN" if isinstance(v, float) and v != v else v
