@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The fixed positive-word list of the sentiment flag, matched as substrings.
@@ -50,6 +50,12 @@ def positive_flag(text: Column | str, words: tuple[str, ...] | list[str] = POSIT
     return F.coalesce(contains_any(normalize_text(text), words), F.lit(False))
 
 
+def strip_possessive(token: Column | str) -> Column:
+    """Remove a trailing "'s" (the token is already lower-cased)."""
+    t = _col(token)
+    return F.when(t.endswith("'s"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
+
+
 def word_tokens(text: Column | str, stop_words: tuple[str, ...] | list[str] | None = STOP_WORDS) -> Column:
     """Word tokens of a text, lower-cased, trailing "'s" removed, all-digit tokens dropped.
 
@@ -57,9 +63,25 @@ def word_tokens(text: Column | str, stop_words: tuple[str, ...] | list[str] | No
     them (for forming adjacent pairs).  A null text gives an empty array.
     """
     raw = F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(TOKEN_PATTERN), 0)
-    cleaned = F.transform(raw, lambda t: F.regexp_replace(F.lower(t), r"'s$", ""))
+    cleaned = F.transform(raw, lambda t: strip_possessive(F.lower(t)))
     kept = F.filter(cleaned, lambda t: ~t.rlike(r"^\p{Nd}+$"))
     if stop_words:
         stops = F.array(*[F.lit(w) for w in stop_words])
         kept = F.filter(kept, lambda t: ~F.array_contains(stops, t))
     return kept
+
+
+def token_rows(df: DataFrame, text: str, keep: list[str] | None = None,
+               stop_words: tuple[str, ...] | list[str] | None = STOP_WORDS) -> DataFrame:
+    """One row per word token (column ``term``) of each text, with the ``keep`` columns.
+
+    Same tokens as :func:`word_tokens`, but the cleaning runs as plain column
+    expressions after the explode, so it stays inside whole-stage codegen.
+    """
+    keep = keep or []
+    raw = df.select(*keep, F.explode(F.regexp_extract_all(F.col(text), F.lit(TOKEN_PATTERN), 0)).alias("t"))
+    term = raw.select(*keep, strip_possessive(F.lower("t")).alias("term"))
+    kept = ~F.col("term").rlike(r"^\p{Nd}+$")
+    if stop_words:
+        kept = kept & ~F.col("term").isin(*stop_words)
+    return term.where(kept)

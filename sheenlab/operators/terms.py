@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheenlab.functions.text import STOP_WORDS, word_tokens
+from sheenlab.functions.text import STOP_WORDS, token_rows, word_tokens
 
 
 def token_counts(texts: DataFrame, text_column: str = "review_text", keys: list[str] | None = None,
                  stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
     """Tokens per (keys, term) over all texts, stop words dropped."""
     keys = keys or []
-    tokens = texts.select(*keys, F.explode(word_tokens(text_column, stop_words)).alias("term"))
+    tokens = token_rows(texts, text_column, keys, stop_words)
     return tokens.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -79,15 +79,9 @@ def cloud_terms(texts: DataFrame, text_column: str = "review_text", threshold: f
     original counts) becomes a term with the pair count, which is subtracted
     from both words.
     """
-    stops = F.array(*[F.lit(w) for w in stop_words])
-    tokens = texts.select(word_tokens(text_column, None).alias("t")).cache()
-    raw = (
-        tokens.select(F.explode("t").alias("term"))
-        .where(~F.array_contains(stops, F.col("term")))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .cache()
-    )
+    texts = texts.select(text_column).cache()
+    tokens = texts.select(word_tokens(text_column, None).alias("t"))
+    raw = token_counts(texts, text_column, stop_words=stop_words).cache()
     singular = plural_map(raw).cache()
     counts = merge_plurals(raw).cache()
     total = counts.agg(F.sum("n")).first()[0] or 0
