@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,7 @@ def clean_review_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_folder(spark, tables_dir, "clean_review_table") + "/trusted/retail/product_reviews"
     rows = Observation("trusted_reviews")
     overwrite_table(trusted_reviews(spark, tables_dir).observe(rows, F.count(F.lit(1)).alias("rows")), path)
+    logging.getLogger(__name__).info("trusted reviews written: %s rows", rows.get["rows"])
     return read_table(spark, path)
 
 
@@ -88,7 +91,9 @@ def write_mart(spark: SparkSession, mart: DataFrame, root: str) -> tuple[DataFra
     overwrite_table(mart, table_path)
     written = read_table(spark, table_path)
     write_csv(written, f"{root}/exploitation/skincare/reviews_csv")
-    return written, mart_counts(written)
+    counts = mart_counts(written)
+    overwrite_table(counts, f"{root}/exploitation/skincare/review_counts")
+    return written, counts
 
 
 def skincare_review_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

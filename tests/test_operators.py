@@ -253,3 +253,34 @@ def test_review_upsert_by_id_batches_in_any_order(spark, odd, tmp_path):
 
 def _nan(v):
     return "NaN" if isinstance(v, float) and v != v else v
+
+
+def test_live_feed_collection_reads_first_page_then_the_rest(spark, tmp_path):
+    from sheenlab.operators.feed_fetch import collect_feed
+    from sheenlab.plans.feeds import collect_from_store
+    from sheenlab.sources.tables import read_table
+
+    # A made-up feed served from memory: P1 has 5 reviews (pages of 2), P2 is empty, P3 fails once.
+    feed = {"P1": [f"r{i}" for i in range(5)], "P2": []}
+    calls = []
+
+    def fetch(pid, offset, limit):
+        calls.append((pid, offset))
+        if pid not in feed:
+            return 500, None
+        items = [{"Id": i} for i in feed[pid][offset : offset + limit]]
+        return 200, json.dumps({"TotalResults": len(feed[pid]), "Limit": limit, "Offset": offset, "Results": items})
+
+    products = spark.createDataFrame([("P1",), ("P2",), ("P3",), ("P1",), (None,)], "product_id string")
+    store = str(tmp_path / "store")
+    missing = collect_feed(spark, products, fetch, store, limit=2, pause=0.0, max_tasks=2)
+    assert sorted(tuple(r) for r in missing.collect()) == [("P3", 0)]
+    stored = read_table(spark, store)
+    assert sorted((r["product_id"], r["page_offset"]) for r in stored.collect()) == [
+        ("P1", 0), ("P1", 2), ("P1", 4), ("P2", 0), ("P3", 0)
+    ]
+    reviews, _ = collect_from_store(stored)
+    assert sorted(r["review_id"] for r in reviews.where(F.col("product_id") == "P1").collect()) == feed["P1"]
+    again = collect_feed(spark, products, fetch, store, limit=2, pause=0.0, max_tasks=2)
+    assert sorted(tuple(r) for r in again.collect()) == [("P3", 0)]
+    assert read_table(spark, store).where(F.col("product_id") == "P1").count() == 3
