@@ -55,15 +55,19 @@ def category_brand_report(spark: SparkSession, tables_dir: str, n: int = 10, lim
     return brand_lists(ranked).orderBy(F.col("n_brands").desc(), F.col("category").asc()).limit(limit)
 
 
-def approx_brands_per_category(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_brands_per_category(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
     """Exact and estimated distinct brands per category.
 
-    The estimate is a HyperLogLog++ sketch per category, merged map-side; the
-    exact figure counts the distinct (category, brand) pairs first, so no
-    category's brands are ever held in one buffer.
+    The estimate is a DataSketches HLL sketch per category (``2^lg_k``
+    buckets, relative standard error about ``1.04 / 2^(lg_k/2)``: 0.8% at 14,
+    at most 8 KB per category, near-exact list mode for small categories),
+    merged map-side; the exact figure counts the distinct (category, brand)
+    pairs first, so no category's brands are ever held in one buffer.
     """
     pairs = category_brand_pairs(_catalog(spark, tables_dir))
-    approx = pairs.groupBy("category").agg(F.approx_count_distinct("brand", rsd).cast("double").alias("n_brands_approx"))
+    approx = pairs.groupBy("category").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("brand", lg_k)).cast("double").alias("n_brands_approx")
+    )
     exact = pairs.distinct().groupBy("category").agg(F.count(F.lit(1)).alias("n_brands_exact"))
     return exact.join(approx, "category").select("category", "n_brands_exact", "n_brands_approx")
 

@@ -186,12 +186,17 @@ def monthly_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_reviewers_per_product(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact reviews and estimated distinct authors per product (HyperLogLog++ sketches, merged map-side)."""
+def approx_reviewers_per_product(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Exact reviews and estimated distinct authors per product.
+
+    DataSketches HLL sketches (``2^lg_k`` buckets, about 0.8% relative error
+    at 14, at most 8 KB per product) are built per task and merged, so the hot
+    product's authors are never gathered in one place.
+    """
     trusted = trusted_reviews(spark, tables_dir).where(F.col("product_id").isNotNull())
     return trusted.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
-        F.approx_count_distinct("author_id", rsd).cast("double").alias("n_authors_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).cast("double").alias("n_authors_approx"),
     )
 
 
