@@ -16,12 +16,38 @@ def token_counts(texts: DataFrame, text_column: str = "review_text", keys: list[
     return tokens.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def singular_key(term: Column) -> Column:
+    """A token ending in 's' but not 'ss' keyed by its form without the 's'; any other token by itself."""
+    return F.when(term.endswith("s") & ~term.endswith("ss"), term.substr(F.lit(1), F.length(term) - 1)).otherwise(term)
+
+
+def merged_token_counts(texts: DataFrame, text_column: str = "review_text", keys: list[str] | None = None,
+                        stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+    """Token counts with each plural folded into its singular when the singular occurs (within the keys).
+
+    Only a word and the word plus 's' share a singular key, so one aggregation
+    keyed by (keys, singular key) both counts and merges: if the singular
+    itself occurs the group becomes the singular, otherwise the group holds
+    just the plural and keeps it.  One shuffle, partial counts map-side.
+    """
+    keys = keys or []
+    tokens = token_rows(texts, text_column, keys, stop_words).withColumn("_key", singular_key(F.col("term")))
+    groups = tokens.groupBy(*keys, "_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("term") == F.col("_key")).alias("_has_singular"),
+        F.max("term").alias("_any"),
+    )
+    return groups.select(
+        *keys, F.when(F.col("_has_singular"), F.col("_key")).otherwise(F.col("_any")).alias("term"), "n"
+    )
+
+
 def plural_map(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """(keys, term, base) for tokens ending in 's' but not 'ss' whose form without the 's' also occurs."""
     keys = keys or []
     term = F.col("term")
     candidates = counts.where(term.endswith("s") & ~term.endswith("ss")).select(
-        *keys, "term", F.expr("substring(term, 1, char_length(term) - 1)").alias("base")
+        *keys, "term", singular_key(term).alias("base")
     )
     present = counts.select(*keys, F.col("term").alias("base"))
     return candidates.join(present, [*keys, "base"], "left_semi")
@@ -30,8 +56,15 @@ def plural_map(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def merge_plurals(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Fold each plural's count into its singular when the singular occurs (within the same keys)."""
     keys = keys or []
-    mapped = counts.join(plural_map(counts, keys), [*keys, "term"], "left")
-    return mapped.groupBy(*keys, F.coalesce("base", "term").alias("term")).agg(F.sum("n").cast("bigint").alias("n"))
+    keyed = counts.withColumn("_key", singular_key(F.col("term")))
+    groups = keyed.groupBy(*keys, "_key").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.max(F.col("term") == F.col("_key")).alias("_has_singular"),
+        F.max("term").alias("_any"),
+    )
+    return groups.select(
+        *keys, F.when(F.col("_has_singular"), F.col("_key")).otherwise(F.col("_any")).alias("term"), "n"
+    )
 
 
 def top_terms(counts: DataFrame, group: str, n: int = 20) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheenlab.operators.joins import inner_join
-from sheenlab.operators.terms import cloud_terms, merge_plurals, token_counts, top_terms
+from sheenlab.operators.terms import cloud_terms, merged_token_counts, top_terms
 from sheenlab.plans.reviews import skincare_mart, trusted_reviews
 from sheenlab.sources.tables import read_input
 
 
 def review_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of the Skincare mart, plurals merged into singulars that occur."""
-    return merge_plurals(token_counts(skincare_mart(spark, tables_dir)))
+    return merged_token_counts(skincare_mart(spark, tables_dir))
 
 
 def word_cloud_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,5 +30,5 @@ def top_terms_per_category(spark: SparkSession, tables_dir: str, n: int = 20) ->
         .distinct()
     )
     reviews = inner_join(trusted_reviews(spark, tables_dir).select("product_id", "review_text"), pairs, "product_id")
-    counts = merge_plurals(token_counts(reviews, keys=["primary_category"]), ["primary_category"])
+    counts = merged_token_counts(reviews, keys=["primary_category"])
     return top_terms(counts, "primary_category", n).select("primary_category", "rank", "term", "n")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheenlab.functions.text import STOP_WORDS
 from sheenlab.operators import models
 from sheenlab.operators.cards import page_cards, typed_cards
-from sheenlab.operators.terms import cloud_terms, merge_plurals, token_counts
+from sheenlab.operators.terms import cloud_terms, merge_plurals, merged_token_counts, token_counts
 from sheenlab.plans.reviews import skincare_mart
 
 CARD_PAGE = """
@@ -82,6 +82,7 @@ def test_word_counts_example(spark):
     df = spark.createDataFrame([("the creams cream's 2024 glass",), ("crème cream",), (None,)], "review_text string")
     got = {r["term"]: r["n"] for r in merge_plurals(token_counts(df)).collect()}
     assert got == {"cream": 3, "glass": 1, "crème": 1}
+    assert {r["term"]: r["n"] for r in merged_token_counts(df).collect()} == got
 
 
 def test_word_counts_match_python(spark, sf001):
@@ -89,6 +90,7 @@ def test_word_counts_match_python(spark, sf001):
     texts = [r["review_text"] for r in mart.collect()]
     got = {r["term"]: r["n"] for r in merge_plurals(token_counts(mart)).collect()}
     assert got == _python_counts(texts)
+    assert {r["term"]: r["n"] for r in merged_token_counts(mart).collect()} == got
 
 
 def _python_cloud(texts, threshold=30.0, k=200):
@@ -186,3 +188,20 @@ def test_forest_learns_separable_classes(spark, tmp_path):
     loaded = models.predict(models.load_model(path), test, "after")
     joined = preds.join(loaded.select("sample_id", "after"), "sample_id")
     assert joined.where(F.col("prediction") != F.col("after")).count() == 0
+
+
+def test_top_terms_per_category_match_python(spark, sf001):
+    import pandas as pd
+
+    from sheenlab.plans.terms import top_terms_per_category
+
+    rev = pd.read_parquet(os.path.join(sf001, "product_reviews.parquet")).dropna(how="all").drop_duplicates()
+    info = pd.read_parquet(os.path.join(sf001, "product_info.parquet"))[["product_id", "primary_category"]].dropna().drop_duplicates()
+    joined = rev.merge(info, on="product_id")
+    want = {}
+    for cat, grp in joined.groupby("primary_category"):
+        counts = _python_counts([t.lower() if t is not None else None for t in grp["review_text"]])
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        want.update({(cat, i + 1): (t, n) for i, (t, n) in enumerate(ranked)})
+    got = {(r["primary_category"], r["rank"]): (r["term"], r["n"]) for r in top_terms_per_category(spark, sf001).collect()}
+    assert got == want
