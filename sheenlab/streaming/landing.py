@@ -48,9 +48,14 @@ def start_land_new_files(
                 found.append(LandingFile(dataset, name, row["path"], _relative(row["path"], root)))
         if not found:
             return
-        # Manifest rows of this landing root: one per landed file, so bounded by the file count.
+        # Only manifest rows sharing a (dataset, table name) with this batch can clash: at most a
+        # few rows per new file, so the batch's names (bounded by files_per_batch) are broadcast.
+        names_df = spark.createDataFrame(sorted({(f.dataset, f.table_name) for f in found}), "dataset string, table_name string")
         known = (
-            spark.read.parquet(manifest_path).select(*MANIFEST_SCHEMA_COLUMNS).collect()
+            spark.read.parquet(manifest_path)
+            .select(*MANIFEST_SCHEMA_COLUMNS)
+            .join(F.broadcast(names_df), ["dataset", "table_name"], "left_semi")
+            .collect()
             if path_exists(spark, manifest_path)
             else []
         )
