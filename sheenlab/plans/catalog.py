@@ -117,3 +117,10 @@ SELECT category, count(*)::BIGINT AS n_brands, string_agg(brand, ', ' ORDER BY r
 FROM ranked WHERE rank <= 10
 GROUP BY category ORDER BY n_brands DESC, category LIMIT 100
 """
+
+CATALOG_CATEGORY_ROWS_SQL = """
+SELECT code, last_modified_t, (i - 1)::INTEGER AS position, trim(string_split(categories, ',')[i], ' ') AS category
+FROM (SELECT *, generate_subscripts(string_split(categories, ','), 1) AS i FROM beauty_catalog WHERE categories IS NOT NULL)
+"""
+
+VALID_CATEGORY_BRAND_PAIRS_SQL = _CATALOG_PAIRS_SQL + "SELECT category, brand FROM pairs"

@@ -111,7 +111,7 @@ WITH trusted AS (
     WHERE NOT (product_id IS NULL AND product_name IS NULL AND brand_id IS NULL AND brand_name IS NULL
                AND loves_count IS NULL AND (rating IS NULL OR isnan(rating)) AND reviews IS NULL
                AND size IS NULL AND (price_usd IS NULL OR isnan(price_usd)) AND primary_category IS NULL
-               AND tertiary_category IS NULL AND highlights IS NULL AND ingredients IS NULL
+               AND secondary_category IS NULL AND tertiary_category IS NULL AND highlights IS NULL AND ingredients IS NULL
                AND limited_edition IS NULL AND online_only IS NULL AND out_of_stock IS NULL
                AND child_count IS NULL)
 )
@@ -132,3 +132,29 @@ DISTINCT_PRIMARY_CATEGORIES_SQL = _TRUSTED_PRODUCTS_SQL + "SELECT DISTINCT prima
 APPROX_PRICE_COUNT_SQL = _TRUSTED_PRODUCTS_SQL + """
 SELECT count(*)::BIGINT AS n FROM trusted WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)
 """
+
+NULL_COUNTS_SQL = _TRUSTED_PRODUCTS_SQL + """
+, missing AS (
+    SELECT count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+           count(*) FILTER (WHERE product_name IS NULL) AS product_name,
+           count(*) FILTER (WHERE brand_id IS NULL) AS brand_id,
+           count(*) FILTER (WHERE brand_name IS NULL) AS brand_name,
+           count(*) FILTER (WHERE loves_count IS NULL) AS loves_count,
+           count(*) FILTER (WHERE rating IS NULL OR isnan(rating)) AS rating,
+           count(*) FILTER (WHERE reviews IS NULL) AS reviews,
+           count(*) FILTER (WHERE size IS NULL) AS size,
+           count(*) FILTER (WHERE price_usd IS NULL OR isnan(price_usd)) AS price_usd,
+           count(*) FILTER (WHERE primary_category IS NULL) AS primary_category,
+           count(*) FILTER (WHERE secondary_category IS NULL) AS secondary_category,
+           count(*) FILTER (WHERE tertiary_category IS NULL) AS tertiary_category,
+           count(*) FILTER (WHERE highlights IS NULL) AS highlights,
+           count(*) FILTER (WHERE ingredients IS NULL) AS ingredients,
+           count(*) FILTER (WHERE limited_edition IS NULL) AS limited_edition,
+           count(*) FILTER (WHERE online_only IS NULL) AS online_only,
+           count(*) FILTER (WHERE out_of_stock IS NULL) AS out_of_stock,
+           count(*) FILTER (WHERE child_count IS NULL) AS child_count
+    FROM trusted
+)
+SELECT column_name, n_missing::BIGINT AS n_missing
+FROM missing UNPIVOT (n_missing FOR column_name IN (COLUMNS(*)))
+"""

@@ -268,3 +268,37 @@ FROM trusted WHERE submission_time IS NOT NULL GROUP BY 1
 SKINCARE_PRODUCTS_SQL = """
 SELECT DISTINCT product_id FROM product_info WHERE primary_category = 'Skincare' AND product_id IS NOT NULL
 """
+
+_RAW_REVIEW_COLUMNS = (
+    "review_id, author_id, rating, is_recommended, helpfulness, total_feedback_count, total_neg_feedback_count, "
+    "total_pos_feedback_count, submission_time, review_text, review_title, skin_tone, skin_type, product_id, "
+    "brand_name, shard, loaded_at"
+)
+
+DROP_EMPTY_REVIEW_ROWS_SQL = f"""
+SELECT {_RAW_REVIEW_COLUMNS} FROM product_reviews
+WHERE NOT (review_id IS NULL AND author_id IS NULL AND rating IS NULL
+           AND (is_recommended IS NULL OR isnan(is_recommended)) AND (helpfulness IS NULL OR isnan(helpfulness))
+           AND total_feedback_count IS NULL AND total_neg_feedback_count IS NULL AND total_pos_feedback_count IS NULL
+           AND submission_time IS NULL AND review_text IS NULL AND review_title IS NULL AND skin_tone IS NULL
+           AND skin_type IS NULL AND product_id IS NULL AND brand_name IS NULL AND shard IS NULL AND loaded_at IS NULL)
+"""
+
+DEDUP_REVIEW_ROWS_SQL = f"SELECT DISTINCT {_RAW_REVIEW_COLUMNS} FROM product_reviews"
+
+REVIEWS_IN_CATEGORY_SQL = f"""
+SELECT {_RAW_REVIEW_COLUMNS} FROM product_reviews
+WHERE product_id IN (SELECT product_id FROM product_info WHERE primary_category = 'Skincare')
+"""
+
+SKINCARE_REVIEW_MART_SQL = _TRUSTED_REVIEWS_SQL + "SELECT product_id, review_text FROM mart"
+
+REVIEW_SENTIMENT_FLAGS_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT product_id, review_text, lower(regexp_replace(review_text, '[!-/:-@\\[-`{-~]', '', 'g')) AS clean_text, is_positive
+FROM mart
+"""
+
+PREVIEW_REVIEWS_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT review_id, product_id, review_text FROM trusted
+ORDER BY review_id NULLS LAST, product_id NULLS LAST, review_text NULLS LAST LIMIT 5
+"""
