@@ -66,6 +66,30 @@ def clean_review_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def late_review_share(spark: SparkSession, tables_dir: str, max_delay_days: int = 7) -> DataFrame:
+    """Per export shard: trusted reviews with both times, how many loaded late, their share and the longest delay.
+
+    A review is late when it loaded more than ``max_delay_days`` after
+    submission, the same rule the streaming daily counts use to set rows aside;
+    the share tells how much a per-shard stream must hold back.
+    """
+    trusted = trusted_reviews(spark, tables_dir).where(
+        F.col("submission_time").isNotNull() & F.col("loaded_at").isNotNull()
+    )
+    delay_days = (F.unix_micros("loaded_at") - F.unix_micros("submission_time")) / F.lit(86_400_000_000)
+    late = F.col("loaded_at") > F.col("submission_time") + F.expr(f"INTERVAL {max_delay_days} DAYS")
+    return (
+        trusted.groupBy("shard")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.count_if(late).cast("bigint").alias("n_late"),
+            F.max(delay_days).alias("max_delay_days"),
+        )
+        .withColumn("late_share", F.col("n_late") / F.col("n_reviews"))
+        .select("shard", "n_reviews", "n_late", "late_share", "max_delay_days")
+    )
+
+
 def review_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert product_reviews into a trusted table keyed by review_id (latest loaded version wins); return it."""
     from sheenlab.operators.upserts import upsert_reviews

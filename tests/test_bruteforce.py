@@ -243,3 +243,15 @@ def test_approx_quartiles_rank_error(spark, odd):
     for q, v in ((0.25, row["p25"]), (0.5, row["p50"]), (0.75, row["p75"])):
         ranks = np.nonzero(prices == v)[0] + 1
         assert len(ranks) and min(abs(r / len(prices) - q) for r in ranks) <= 0.01
+
+
+def test_late_review_share_matches_pandas(spark, odd):
+    rev = _clean(_pd(odd, "product_reviews"))
+    rev = rev[rev["submission_time"].notna() & rev["loaded_at"].notna()]
+    delay = rev["loaded_at"] - rev["submission_time"]
+    rev = rev.assign(_late=delay > pd.Timedelta(days=7), _days=delay / pd.Timedelta(days=1))
+    got = {r["shard"]: r for r in reviews.late_review_share(spark, odd).collect()}
+    for shard, grp in rev.groupby(rev["shard"].fillna("<null>")):
+        row = got[None if shard == "<null>" else shard]
+        assert (row["n_reviews"], row["n_late"]) == (len(grp), int(grp["_late"].sum()))
+        assert _close(row["late_share"], grp["_late"].mean()) and _close(row["max_delay_days"], float(grp["_days"].max()))
