@@ -85,7 +85,7 @@ def catalog_latest_by_barcode(spark: SparkSession, tables_dir: str) -> DataFrame
     return upsert_latest(spark, _catalog(spark, tables_dir), path, key="code")
 
 
-# Reference SQL (DuckDB over the raw tables registered as views), used as an
+# DuckDB SQL over the raw tables (registered as views) stating the same results, used as an
 # independent check of the jobs above.
 _CATALOG_PAIRS_SQL = """
 WITH tokens AS (

@@ -42,7 +42,7 @@ def passkey_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_key_per_group(read_input(spark, tables_dir, "config_scripts"))
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# DuckDB SQL over the raw tables (registered as views) stating the same results.
 PASSKEY_DISCOVERY_SQL = """
 WITH keyed AS (
     SELECT site, priority, script_id,

@@ -104,7 +104,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str, tables: tuple[str, ..
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# DuckDB SQL over the raw tables (registered as views) stating the same results.
 _TRUSTED_PRODUCTS_SQL = """
 WITH trusted AS (
     SELECT DISTINCT * FROM product_info

@@ -59,7 +59,7 @@ def config_url_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_kinds(read_input(spark, tables_dir, "request_log"))
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# DuckDB SQL over the raw tables (registered as views) stating the same results.
 FIRST_SEEN_URLS_SQL = """
 SELECT url, min(seq) AS first_seq, min(captured_at) AS first_captured_at, count(*)::BIGINT AS n
 FROM request_log GROUP BY url

@@ -224,7 +224,7 @@ def approx_reviewers_per_product(spark: SparkSession, tables_dir: str, lg_k: int
     )
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# DuckDB SQL over the raw tables (registered as views) stating the same results.
 _TRUSTED_REVIEWS_SQL = """
 WITH dedup AS (
     SELECT DISTINCT * FROM product_reviews
