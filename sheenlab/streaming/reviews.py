@@ -15,17 +15,26 @@ from sheenlab.sources.tables import path_exists, read_table
 from sheenlab.streaming.common import BATCH_COLUMN, row_digest, run_available, write_batch_partition
 
 
-def clean_review_stream(reviews: DataFrame) -> DataFrame:
+def clean_review_stream(reviews: DataFrame, max_lateness: str | None = "1 day") -> DataFrame:
     """Streaming cleaning: drop all-missing rows, drop rows equal to an earlier row of the stream, lower-case text.
 
-    Deduplication keeps a 32-byte digest per distinct row in the state store
-    (use the RocksDB state store provider for large streams).
+    Deduplication keys on a 32-byte digest of the whole row plus ``loaded_at``.
+    Rows equal in every column share their ``loaded_at``, so when the stream
+    arrives in ``loaded_at`` order (up to ``max_lateness``) a watermark on
+    ``loaded_at`` lets the state store forget digests older than the watermark
+    without ever missing a repeat: state stays bounded by the rows loaded
+    within ``max_lateness``.  Rows with a null ``loaded_at`` are never
+    expired.  ``max_lateness=None`` keeps every digest (unbounded state; use
+    the RocksDB state store provider).
     """
     cols = reviews.columns
     kept = reviews.where(~all_missing(reviews)).withColumn("_digest", row_digest(reviews))
-    return kept.dropDuplicates(["_digest"]).select(
-        *[F.lower("review_text").alias(c) if c == "review_text" else F.col(c) for c in cols]
-    )
+    if max_lateness is not None:
+        kept = kept.withWatermark("loaded_at", max_lateness)
+        deduped = kept.dropDuplicates(["_digest", "loaded_at"])
+    else:
+        deduped = kept.dropDuplicates(["_digest"])
+    return deduped.select(*[F.lower("review_text").alias(c) if c == "review_text" else F.col(c) for c in cols])
 
 
 def start_clean_reviews(reviews: DataFrame, trusted_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
