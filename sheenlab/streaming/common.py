@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,15 +28,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     overwrite_table(df.withColumn(BATCH_COLUMN, F.lit(batch_id)), path, partition_by=[BATCH_COLUMN], dynamic_partitions=True)
 
 
-def per_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a ``foreachBatch`` body (kept for symmetry and one place to add batch logging)."""
-
-    def body(df: DataFrame, batch_id: int) -> None:
-        fn(df, batch_id)
-
-    return body
-
-
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of a row's full content, equal exactly when the rows are equal (nulls equal, NaNs equal).
 
