@@ -58,8 +58,10 @@ def upsert(
     merged = best_per_key(combined.drop(BUCKET_COLUMN)).withColumn(
         BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     )
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    if current is not None:
+        # The merge reads the buckets it is about to replace: cut the lineage first.
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
     overwrite_table(merged, path, partition_by=[BUCKET_COLUMN], dynamic_partitions=True)
     return read_table(spark, path).select(*columns)
 
