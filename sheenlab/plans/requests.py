@@ -45,7 +45,9 @@ def url_kinds(requests: DataFrame) -> DataFrame:
 def review_url_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review URLs of the request log, each once; also written one per line in first-appearance order."""
     urls = review_urls(read_input(spark, tables_dir, "request_log"))
-    write_lines(urls, "url", ["first_seq", "url"], job_folder(spark, tables_dir, "review_url_triage") + "/review_urls")
+    write_lines(
+        urls, "url", ["first_seq", "url"], job_folder(spark, tables_dir, "review_url_triage") + "/review_urls", single_file=True
+    )
     return urls
 
 

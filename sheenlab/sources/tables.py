@@ -94,10 +94,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def write_lines(df: DataFrame, column: str, order_by: list[str], path: str) -> None:
-    """Write one value per line, in the given order, as a text folder.
+def write_lines(df: DataFrame, column: str, order_by: list[str], path: str, single_file: bool = False) -> None:
+    """Write one value per line, in the given order, as a text folder (one part file with ``single_file``).
 
     The sort is a range-partitioned global sort, so part files hold consecutive
-    runs and reading them in name order gives the lines in order.
+    runs and reading them in name order gives the lines in order; coalescing
+    the sorted partitions into one keeps that order in a single file.
     """
-    df.orderBy(*order_by).select(column).write.mode("overwrite").text(path)
+    ordered = df.orderBy(*order_by).select(column)
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("overwrite").text(path)

@@ -284,3 +284,18 @@ def test_live_feed_collection_reads_first_page_then_the_rest(spark, tmp_path):
     again = collect_feed(spark, products, fetch, store, limit=2, pause=0.0, max_tasks=2)
     assert sorted(tuple(r) for r in again.collect()) == [("P3", 0)]
     assert read_table(spark, store).where(F.col("product_id") == "P1").count() == 3
+
+
+def test_review_url_list_file_in_first_seen_order(spark, odd):
+    import glob
+
+    from sheenlab.plans.requests import review_url_triage
+    from sheenlab.session import job_folder
+
+    urls = review_url_triage(spark, odd).collect()
+    folder = job_folder(spark, odd, "review_url_triage") + "/review_urls"
+    parts = sorted(glob.glob(folder.replace("file:", "", 1) + "/part-*"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines == [r["url"] for r in sorted(urls, key=lambda r: (r["first_seq"], r["url"]))]
