@@ -158,3 +158,61 @@ NULL_COUNTS_SQL = _TRUSTED_PRODUCTS_SQL + """
 SELECT column_name, n_missing::BIGINT AS n_missing
 FROM missing UNPIVOT (n_missing FOR column_name IN (COLUMNS(*)))
 """
+
+DESCRIBE_NUMERIC_SQL = _TRUSTED_PRODUCTS_SQL + """
+, wide AS (
+    SELECT brand_id::DOUBLE AS brand_id, loves_count::DOUBLE AS loves_count, rating::DOUBLE AS rating,
+           reviews::DOUBLE AS reviews, price_usd::DOUBLE AS price_usd, limited_edition::DOUBLE AS limited_edition,
+           online_only::DOUBLE AS online_only, out_of_stock::DOUBLE AS out_of_stock, child_count::DOUBLE AS child_count
+    FROM trusted
+), long AS (
+    SELECT column_name, CASE WHEN isnan(v) THEN NULL ELSE v END AS v
+    FROM wide UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+)
+SELECT column_name, count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long GROUP BY column_name
+"""
+
+DESCRIBE_CATEGORICAL_SQL = _TRUSTED_PRODUCTS_SQL + """
+, long AS (
+    SELECT column_name, v FROM (
+        SELECT product_id, product_name, brand_name, size, primary_category, secondary_category,
+               tertiary_category, highlights, ingredients FROM trusted
+    ) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+), counts AS (
+    SELECT column_name, v, count(*) AS n FROM long GROUP BY column_name, v
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY (v IS NULL), n DESC, v) AS k FROM counts
+)
+SELECT column_name,
+       coalesce(sum(n) FILTER (WHERE v IS NOT NULL), 0)::BIGINT AS count,
+       count(v)::BIGINT AS unique,
+       max(v) FILTER (WHERE k = 1 AND v IS NOT NULL) AS top,
+       max(n) FILTER (WHERE k = 1 AND v IS NOT NULL)::BIGINT AS freq
+FROM ranked GROUP BY column_name
+"""
+
+PRICE_HISTOGRAM_SQL = _TRUSTED_PRODUCTS_SQL + """
+, prices AS (
+    SELECT price_usd AS x FROM trusted WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)
+), edges AS (
+    SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+           CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+    FROM prices HAVING count(*) > 0
+), binned AS (
+    SELECT x, lo, hi, (hi - lo) / 30 AS w,
+           least(floor((x - lo) / ((hi - lo) / 30)), 29)::INTEGER AS i0
+    FROM prices, edges
+), fixed AS (
+    SELECT CASE WHEN x < lo + i1 * w THEN i1 - 1 ELSE i1 END AS i1, x, lo, w FROM (SELECT *, i0 AS i1 FROM binned)
+), corrected AS (
+    SELECT CASE WHEN i1 < 29 AND x >= lo + (i1 + 1) * w THEN i1 + 1 ELSE i1 END AS bin FROM fixed
+), counts AS (
+    SELECT bin, count(*) AS n FROM corrected GROUP BY bin
+)
+SELECT b.bin::INTEGER AS bin, e.lo + b.bin * ((e.hi - e.lo) / 30) AS lo,
+       CASE WHEN b.bin = 29 THEN e.hi ELSE e.lo + (b.bin + 1) * ((e.hi - e.lo) / 30) END AS hi,
+       coalesce(c.n, 0)::BIGINT AS n
+FROM edges e, (SELECT range AS bin FROM range(30)) b LEFT JOIN counts c ON c.bin = b.bin
+"""
