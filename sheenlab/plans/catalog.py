@@ -124,3 +124,13 @@ FROM (SELECT *, generate_subscripts(string_split(categories, ','), 1) AS i FROM
 """
 
 VALID_CATEGORY_BRAND_PAIRS_SQL = _CATALOG_PAIRS_SQL + "SELECT category, brand FROM pairs"
+
+COPY_CATALOG_TO_TRUSTED_SQL = "SELECT * FROM beauty_catalog"
+
+CATALOG_LATEST_BY_BARCODE_SQL = """
+SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY code
+                                 ORDER BY last_modified_t DESC, completeness DESC NULLS LAST, product_name NULLS LAST) AS k
+    FROM beauty_catalog
+) WHERE k = 1
+"""

@@ -216,3 +216,17 @@ SELECT b.bin::INTEGER AS bin, e.lo + b.bin * ((e.hi - e.lo) / 30) AS lo,
        coalesce(c.n, 0)::BIGINT AS n
 FROM edges e, (SELECT range AS bin FROM range(30)) b LEFT JOIN counts c ON c.bin = b.bin
 """
+
+PRICE_DENSITY_SQL = _TRUSTED_PRODUCTS_SQL + """
+, prices AS (
+    SELECT price_usd AS x FROM trusted WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)
+), s AS (
+    SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(*), -0.2) AS h
+    FROM prices HAVING count(*) >= 2 AND stddev_samp(x) > 0
+), grid AS (
+    SELECT range::INTEGER AS j, lo + range * (hi - lo) / 199 AS x FROM s, range(200)
+)
+SELECT g.j, g.x, sum(exp(-pow((g.x - p.x) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2 * pi())) AS density,
+       sum(exp(-pow((g.x - p.x) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2 * pi())) * s.n * (s.hi - s.lo) / 30 AS scaled
+FROM grid g, prices p, s GROUP BY g.j, g.x, s.n, s.h, s.hi, s.lo
+"""

@@ -326,3 +326,29 @@ PREVIEW_REVIEWS_SQL = _TRUSTED_REVIEWS_SQL + """
 SELECT review_id, product_id, review_text FROM trusted
 ORDER BY review_id NULLS LAST, product_id NULLS LAST, review_text NULLS LAST LIMIT 5
 """
+
+CLEAN_REVIEW_TABLE_SQL = _TRUSTED_REVIEWS_SQL + f"SELECT {_RAW_REVIEW_COLUMNS} FROM trusted"
+
+LOWERCASE_REVIEW_TEXT_SQL = f"SELECT * REPLACE (lower(review_text) AS review_text) FROM (SELECT {_RAW_REVIEW_COLUMNS} FROM product_reviews)"
+
+REVIEW_UPSERT_BY_ID_SQL = f"""
+SELECT {_RAW_REVIEW_COLUMNS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id
+                                 ORDER BY loaded_at DESC NULLS LAST, review_text NULLS LAST,
+                                          author_id NULLS FIRST, rating NULLS FIRST, is_recommended NULLS FIRST,
+                                          helpfulness NULLS FIRST, total_feedback_count NULLS FIRST,
+                                          total_neg_feedback_count NULLS FIRST, total_pos_feedback_count NULLS FIRST,
+                                          submission_time NULLS FIRST, review_title NULLS FIRST, skin_tone NULLS FIRST,
+                                          skin_type NULLS FIRST, product_id NULLS FIRST, brand_name NULLS FIRST,
+                                          shard NULLS FIRST) AS k
+    FROM product_reviews WHERE review_id IS NOT NULL
+) WHERE k = 1
+"""
+
+LATE_REVIEW_SHARE_SQL = _TRUSTED_REVIEWS_SQL + """
+SELECT shard, count(*)::BIGINT AS n_reviews,
+       count_if(loaded_at > submission_time + INTERVAL 7 DAY)::BIGINT AS n_late,
+       count_if(loaded_at > submission_time + INTERVAL 7 DAY) / count(*) AS late_share,
+       max((epoch_us(loaded_at) - epoch_us(submission_time)) / 86400000000.0) AS max_delay_days
+FROM trusted WHERE submission_time IS NOT NULL AND loaded_at IS NOT NULL GROUP BY shard
+"""

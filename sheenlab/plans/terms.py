@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sheenlab.operators.joins import inner_join
 from sheenlab.operators.terms import cloud_terms, merged_token_counts, top_terms
-from sheenlab.plans.reviews import skincare_mart, trusted_reviews
+from sheenlab.functions.text import STOP_WORDS
+from sheenlab.plans.reviews import _TRUSTED_REVIEWS_SQL, skincare_mart, trusted_reviews
 from sheenlab.sources.tables import read_input
 
 
@@ -32,3 +33,57 @@ def top_terms_per_category(spark: SparkSession, tables_dir: str, n: int = 20) ->
     reviews = inner_join(trusted_reviews(spark, tables_dir).select("product_id", "review_text"), pairs, "product_id")
     counts = merged_token_counts(reviews, keys=["primary_category"])
     return top_terms(counts, "primary_category", n).select("primary_category", "rank", "term", "n")
+
+
+# DuckDB SQL over the raw tables (registered as views) stating the same results.
+_STOP_WORDS_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
+
+
+def _tokens_sql(source: str, keys: str) -> str:
+    return f"""
+    SELECT {keys} CASE WHEN t LIKE '%''s' THEN t[:-3] ELSE t END AS term
+    FROM (SELECT {keys} lower(unnest(regexp_extract_all(review_text, '[\\p{{L}}\\p{{N}}_][\\p{{L}}\\p{{N}}_'']*'))) AS t
+          FROM {source})
+    """
+
+
+def _merged_sql(keys: str, group: str) -> str:
+    return f"""
+    , kept AS (
+        SELECT * FROM tokens WHERE NOT regexp_full_match(term, '[0-9]+') AND term NOT IN ({_STOP_WORDS_SQL})
+    ), counts AS (
+        SELECT {keys} term, count(*) AS n FROM kept GROUP BY {keys} term
+    ), keyed AS (
+        SELECT *, CASE WHEN term LIKE '%s' AND term NOT LIKE '%ss' THEN term[:-2] ELSE term END AS base FROM counts
+    ), merged AS (
+        SELECT {keys} CASE WHEN bool_or(term = base) THEN base ELSE max(term) END AS term, sum(n)::BIGINT AS n
+        FROM keyed GROUP BY {keys} base
+    )
+    """
+
+
+REVIEW_WORD_FREQUENCIES_SQL = (
+    _TRUSTED_REVIEWS_SQL
+    + ", tokens AS ("
+    + _tokens_sql("mart", "")
+    + ")"
+    + _merged_sql("", "")
+    + "SELECT term, n FROM merged"
+)
+
+TOP_TERMS_PER_CATEGORY_SQL = (
+    _TRUSTED_REVIEWS_SQL
+    + """, pairs AS (
+        SELECT DISTINCT product_id, primary_category FROM product_info
+        WHERE product_id IS NOT NULL AND primary_category IS NOT NULL
+    ), joined AS (SELECT p.primary_category, t.review_text FROM trusted t JOIN pairs p USING (product_id))
+    , tokens AS ("""
+    + _tokens_sql("joined", "primary_category,")
+    + ")"
+    + _merged_sql("primary_category,", "primary_category")
+    + """SELECT * FROM (
+        SELECT primary_category,
+               row_number() OVER (PARTITION BY primary_category ORDER BY n DESC, term)::INTEGER AS rank, term, n
+        FROM merged
+    ) WHERE rank <= 20"""
+)
