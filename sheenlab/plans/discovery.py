@@ -53,3 +53,20 @@ SELECT site, arg_min(passkey, (priority, script_id)) FILTER (WHERE passkey IS NO
        arg_min(script_id, (priority, script_id)) FILTER (WHERE passkey IS NOT NULL) AS script_id
 FROM keyed GROUP BY site
 """
+
+PRODUCT_ID_DISCOVERY_SQL = """
+WITH found AS (
+    SELECT page_id,
+           nullif(regexp_extract(html, '(?i)data-bv-product-id=[''"]([^''"]+)', 1), '') AS p1,
+           nullif(regexp_extract(html, '(?i)"bvProductId"\\s*:\\s*[''"]([^''"]+)[''"]', 1), '') AS p2,
+           nullif(regexp_extract(html, '(?i)"ProductId"\\s*[:=]\\s*[''"]([^''"]+)[''"]', 1), '') AS p3,
+           nullif(regexp_extract(html, '(?i)ProductId:eq:([A-Za-z0-9_-]+)', 1), '') AS p4,
+           nullif(regexp_extract(html, '(?i)productId=([A-Za-z0-9_-]+)', 1), '') AS p5,
+           nullif(regexp_extract(html, '(?i)(default-[0-9]{3,}-[0-9]{3,})', 1), '') AS p6
+    FROM detail_pages
+)
+SELECT page_id, coalesce(p1, p2, p3, p4, p5, p6) AS product_id,
+       CASE WHEN p1 IS NOT NULL THEN 1 WHEN p2 IS NOT NULL THEN 2 WHEN p3 IS NOT NULL THEN 3
+            WHEN p4 IS NOT NULL THEN 4 WHEN p5 IS NOT NULL THEN 5 WHEN p6 IS NOT NULL THEN 6 END::INTEGER AS pattern
+FROM found
+"""

@@ -352,3 +352,13 @@ SELECT shard, count(*)::BIGINT AS n_reviews,
        max((epoch_us(loaded_at) - epoch_us(submission_time)) / 86400000000.0) AS max_delay_days
 FROM trusted WHERE submission_time IS NOT NULL AND loaded_at IS NOT NULL GROUP BY shard
 """
+
+DAILY_REVIEW_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', submission_time) AS DATE) AS day, product_id,
+       count_if(NOT late)::BIGINT AS n_reviews, count_if(late)::BIGINT AS n_late
+FROM (
+    SELECT *, loaded_at > submission_time + INTERVAL 7 DAY AS late FROM product_reviews
+    WHERE product_id IS NOT NULL AND submission_time IS NOT NULL AND loaded_at IS NOT NULL
+)
+GROUP BY 1, 2
+"""
