@@ -23,6 +23,8 @@ REVIEWS_CSV = (
     '3,a3,4,2024-01-02 03:04:05,"",P3\r\n'
     '4,a4,4,2024-01-02 03:04:05,too,many,fields\r\n'
     '5,a5\r\n'
+    ',,,,,,extra\r\n'
+    ',,,,,,\r\n'
 )
 PRODUCTS_CSV = "product_id,primary_category\nP1,Skincare\nP2,Makeup\n"
 
@@ -60,7 +62,7 @@ def test_land_folder(spark, zone_root):
         "landing/shop/a-b.csv",
         "landing/shop/a_b.csv",
     }
-    assert manifest["landing/shop/reviews_0-250.csv"] == ("shop", "reviews_0_250", "landing/shop/reviews_0-250.csv", "landed", 6, 5)
+    assert manifest["landing/shop/reviews_0-250.csv"] == ("shop", "reviews_0_250", "landing/shop/reviews_0-250.csv", "landed", 6, 6)
     assert manifest["landing/shop/a-b.csv"][3] == "name_clash" and manifest["landing/shop/a_b.csv"][3] == "name_clash"
     table = read_table(spark, os.path.join(zone_root, "landing/shop/reviews_0_250"))
     texts = {r["review_id"]: r["review_text"] for r in table.collect()}
@@ -68,7 +70,7 @@ def test_land_folder(spark, zone_root):
     assert not os.path.exists(os.path.join(zone_root, "landing/shop/a_b"))
     again = {r["path"]: tuple(r) for r in zones.land_folder(spark, zone_root).collect()}
     assert again == manifest
-    assert read_table(spark, os.path.join(zone_root, "landing/shop/reviews_0_250")).count() == 5
+    assert read_table(spark, os.path.join(zone_root, "landing/shop/reviews_0_250")).count() == 6
 
 
 def test_parse_review_csv_types_and_quarantines(spark, zone_root):
@@ -79,8 +81,8 @@ def test_parse_review_csv_types_and_quarantines(spark, zone_root):
     assert rows[1]["review_text"] == "Love it,\r\nreally"
     assert rows[2]["rating"] is None and rows[2]["submission_time"] is None and rows[2]["review_text"] == 'say "hi"'
     assert rows[3]["review_text"] == ""
-    assert quarantine.count() == 2
-    assert good.count() + quarantine.count() == 5
+    assert quarantine.count() == 3
+    assert good.count() + quarantine.count() == 6
 
 
 def test_clean_zone_reports_failures_and_continues(spark, tmp_path):
