@@ -170,3 +170,26 @@ def test_stream_landing_reports_clash_across_batches(spark, zone_root, tmp_path)
     shutil.copytree(os.path.join(zone_root, "landing"), os.path.join(other, "landing"), ignore=shutil.ignore_patterns("reviews_0_250", "product_info", "a_b"))
     batch = {r["path"]: tuple(r) for r in zones.land_folder(spark, other).collect()}
     assert streamed == batch
+
+
+def test_flow_reports_failures_and_skips_dependants(spark, zone_root, odd):
+    products = spark.createDataFrame(
+        [("P1", "Skincare"), ("P2", "Makeup")], "product_id string, primary_category string"
+    )
+    reviews_df = spark.createDataFrame(
+        [(1, "P1", "Love it", "reviews_0-250"), (1, "P1", "Love it", "reviews_0-250"), (2, "P2", "meh", "reviews_0-250")],
+        "review_id int, product_id string, review_text string, shard string",
+    )
+    broken_catalog = read_input(spark, odd, "beauty_catalog").withColumn("code", F.raise_error(F.lit("unreadable catalogue")))
+    report = {r["stage"]: (r["status"], r["n_rows"]) for r in zones.run_review_flow(
+        spark, zone_root, broken_catalog, {"product_info": products, "product_reviews": reviews_df}
+    ).collect()}
+    assert report["copy_catalog_to_trusted"] == ("failed", None)
+    assert report["category_vocabulary"] == ("skipped", None)
+    assert report["category_brand_report"] == ("skipped", None)
+    assert report["land_landing_folder"] == ("ok", 4)
+    assert report["clean_trusted_zone"][0] == "ok"
+    assert report["skincare_review_mart"] == ("ok", 1)
+    assert report["skincare_sentiment_totals"] == ("ok", 1)
+    totals = read_table(spark, os.path.join(zone_root, "exploitation/skincare/sentiment_totals")).first()
+    assert (totals["n_reviews"], totals["n_positive"]) == (1, 1)
