@@ -87,3 +87,55 @@ TOP_TERMS_PER_CATEGORY_SQL = (
         FROM merged
     ) WHERE rank <= 20"""
 )
+
+WORD_CLOUD_TERMS_SQL = (
+    _TRUSTED_REVIEWS_SQL
+    + ", tokens AS ("
+    + _tokens_sql("mart", "")
+    + ")"
+    + _merged_sql("", "")
+    + f"""
+    , plural AS (
+        SELECT k.term, k.base FROM keyed k SEMI JOIN counts c ON c.term = k.base WHERE k.term <> k.base
+    ), seqs AS (
+        SELECT list_filter(
+                   list_transform(
+                       regexp_extract_all(review_text, '[\\p{{L}}\\p{{N}}_][\\p{{L}}\\p{{N}}_'']*'),
+                       lambda t: CASE WHEN lower(t) LIKE '%''s' THEN lower(t)[:-3] ELSE lower(t) END),
+                   lambda t: NOT regexp_full_match(t, '[0-9]+')) AS t
+        FROM mart WHERE review_text IS NOT NULL
+    ), positions AS (
+        SELECT t, unnest(generate_series(1, len(t) - 1)) AS i FROM seqs WHERE len(t) >= 2
+    ), raw_pairs AS (
+        SELECT t[i] AS a, t[i + 1] AS b FROM positions
+    ), pairs AS (
+        SELECT coalesce(pa.base, r.a) AS a, coalesce(pb.base, r.b) AS b, count(*) AS k
+        FROM raw_pairs r LEFT JOIN plural pa ON pa.term = r.a LEFT JOIN plural pb ON pb.term = r.b
+        WHERE r.a NOT IN ({_STOP_WORDS_SQL}) AND r.b NOT IN ({_STOP_WORDS_SQL})
+        GROUP BY 1, 2
+    ), total AS (
+        SELECT sum(n)::DOUBLE AS big_n FROM merged
+    ), scored AS (
+        SELECT p.a, p.b, p.k::DOUBLE AS k, ca.n::DOUBLE AS ca, cb.n::DOUBLE AS cb, t.big_n
+        FROM pairs p JOIN merged ca ON ca.term = p.a JOIN merged cb ON cb.term = p.b, total t
+    ), colloc AS (
+        SELECT a, b, k FROM scored
+        WHERE big_n > ca AND big_n > cb AND -2 * (
+              k * ln(greatest(cb / big_n, 1e-10)) + (ca - k) * ln(greatest(1 - cb / big_n, 1e-10))
+            + (cb - k) * ln(greatest(cb / big_n, 1e-10)) + (big_n - ca - cb + k) * ln(greatest(1 - cb / big_n, 1e-10))
+            - k * ln(greatest(k / ca, 1e-10)) - (ca - k) * ln(greatest(1 - k / ca, 1e-10))
+            - (cb - k) * ln(greatest((cb - k) / (big_n - ca), 1e-10))
+            - (big_n - ca - cb + k) * ln(greatest(1 - (cb - k) / (big_n - ca), 1e-10))) > 30
+    ), discount AS (
+        SELECT term, sum(k) AS d FROM (SELECT a AS term, k FROM colloc UNION ALL SELECT b AS term, k FROM colloc)
+        GROUP BY term
+    ), terms AS (
+        SELECT m.term, (m.n - coalesce(d.d, 0))::BIGINT AS n FROM merged m LEFT JOIN discount d USING (term)
+        UNION ALL
+        SELECT a || ' ' || b AS term, k::BIGINT AS n FROM colloc
+    ), top AS (
+        SELECT term, n FROM terms WHERE n > 0 ORDER BY n DESC, term LIMIT 200
+    )
+    SELECT term, n, n / max(n) OVER () AS weight FROM top
+    """
+)
