@@ -37,8 +37,16 @@ def page_cards(pages: DataFrame) -> DataFrame:
 
     Only the three needed columns enter Python; every page is parsed exactly once.
     """
-    ship_package(pages.sparkSession)
-    return pages.select("page_id", "url", "html").mapInPandas(_parse_pages, PAGE_CARDS_SCHEMA)
+    spark = pages.sparkSession
+    ship_package(spark)
+    needed = pages.select("page_id", "url", "html")
+    slots = spark.sparkContext.defaultParallelism
+    if needed.rdd.getNumPartitions() < slots:
+        # Parsing is CPU-bound Python: a page table stored in fewer splits than
+        # there are task slots is spread out first.  Large inputs already have
+        # more splits than slots and are parsed where they are read.
+        needed = needed.repartition(slots, "page_id")
+    return needed.mapInPandas(_parse_pages, PAGE_CARDS_SCHEMA)
 
 
 def typed_cards(parsed: DataFrame) -> DataFrame:
