@@ -230,3 +230,39 @@ SELECT g.j, g.x, sum(exp(-pow((g.x - p.x) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2
        sum(exp(-pow((g.x - p.x) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2 * pi())) * s.n * (s.hi - s.lo) / 30 AS scaled
 FROM grid g, prices p, s GROUP BY g.j, g.x, s.n, s.h, s.hi, s.lo
 """
+
+# Columns of the raw tables (floating-point ones marked), for the row-count SQL below.
+RAW_TABLE_COLUMNS = {
+    "product_info": "product_id product_name brand_id brand_name loves_count rating:f reviews size price_usd:f "
+    "primary_category secondary_category tertiary_category highlights ingredients limited_edition online_only "
+    "out_of_stock child_count",
+    "product_reviews": "review_id author_id rating is_recommended:f helpfulness:f total_feedback_count "
+    "total_neg_feedback_count total_pos_feedback_count submission_time review_text review_title skin_tone "
+    "skin_type product_id brand_name shard loaded_at",
+    "beauty_catalog": "code product_name brands categories labels quantity countries ingredients_text created_t "
+    "last_modified_t completeness:f",
+    "listing_pages": "page_id url fetched_at http_status html",
+    "detail_pages": "page_id url fetched_at html",
+    "config_scripts": "script_id site priority url fetched_at text",
+    "feed_pages": "fetch_id product_id page_offset page_limit fetched_at http_status payload",
+    "request_log": "seq session_id captured_at method resource_type status url",
+    "model_samples": "sample_id features label",
+    "landing_files": "file_id dataset path modified_at content",
+}
+
+
+def _all_missing_sql(columns: str) -> str:
+    parts = []
+    for spec in columns.split():
+        name, _, kind = spec.partition(":")
+        parts.append(f"({name} IS NULL OR isnan({name}))" if kind == "f" else f"{name} IS NULL")
+    return " AND ".join(parts)
+
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, count(*)::BIGINT AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))::BIGINT AS n_distinct,
+       count_if({_all_missing_sql(columns)})::BIGINT AS n_all_missing
+FROM {table}"""
+    for table, columns in RAW_TABLE_COLUMNS.items()
+)
