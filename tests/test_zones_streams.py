@@ -193,3 +193,58 @@ def test_flow_reports_failures_and_skips_dependants(spark, zone_root, odd):
     assert report["skincare_sentiment_totals"] == ("ok", 1)
     totals = read_table(spark, os.path.join(zone_root, "exploitation/skincare/sentiment_totals")).first()
     assert (totals["n_reviews"], totals["n_positive"]) == (1, 1)
+
+
+def _stage_more(df, order, folder, start_index):
+    """Write more ordered files into a stream's source folder, newer than the ones already there."""
+    tmp = folder + f"_part{start_index}"
+    df.repartitionByRange(2, F.col(order).asc_nulls_first()).write.parquet(tmp)
+    files = sorted(p for p in os.listdir(tmp) if p.startswith("part-"))
+    base = time.time() - 50 + start_index * 10
+    import shutil
+
+    for i, p in enumerate(files):
+        target = os.path.join(folder, f"part-9{start_index}{i:03d}.parquet")
+        shutil.copyfile(os.path.join(tmp, p), target)
+        os.utime(target, (base + i, base + i))
+
+
+@pytest.mark.parametrize("kind", ["feed", "urls", "daily"])
+def test_streams_resume_after_a_stop(spark, odd, tmp_path, kind):
+    table, order = {"feed": ("feed_pages", "fetched_at"), "urls": ("request_log", "seq"), "daily": ("product_reviews", "loaded_at")}[kind]
+    source = read_input(spark, odd, table)
+    ordered = source.where(F.col(order).isNotNull())
+    pivot = ordered.agg(F.percentile_approx(order if kind == "urls" else F.unix_micros(order), 0.5)).first()[0]
+    key = F.col(order) if kind == "urls" else F.unix_micros(order)
+    first = source.where(F.col(order).isNull() | (key <= pivot))
+    second = source.where(key > pivot)
+    folder = str(tmp_path / "src")
+    os.makedirs(folder)
+    _stage_more(first, order, folder, 1)
+    out, ckpt, side = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "side")
+
+    def run():
+        stream = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        if kind == "feed":
+            keyed.start_feed_reviews(stream, out, ckpt)
+        elif kind == "urls":
+            keyed.start_request_triage(stream, out, ckpt)
+        else:
+            reviews.start_daily_counts(stream, out, side, ckpt)
+
+    run()
+    _stage_more(second, order, folder, 2)
+    run()
+    if kind == "feed":
+        assert _multiset(keyed.feed_reviews_table(spark, out)) == _multiset(unique_reviews(parse_pages(source)))
+    elif kind == "urls":
+        assert _multiset(keyed.triaged_urls(spark, out)) == _multiset(review_urls(source))
+    else:
+        from sheenlab.functions.time import utc_date
+
+        usable = source.where("product_id IS NOT NULL AND submission_time IS NOT NULL AND loaded_at IS NOT NULL")
+        late = F.col("loaded_at") > F.col("submission_time") + F.expr("INTERVAL 7 DAYS")
+        want = usable.groupBy(utc_date("submission_time").alias("day"), "product_id").agg(
+            F.count_if(~late).alias("n_reviews"), F.count_if(late).alias("n_late")
+        )
+        assert _multiset(reviews.daily_counts(spark, out)) == _multiset(want)
