@@ -15,6 +15,7 @@ from sheenlab.operators.cards import page_cards, typed_cards
 from sheenlab.operators.terms import cloud_terms, merge_plurals, merged_token_counts, token_counts
 from sheenlab.plans.reviews import skincare_mart
 
+# A made-up listing page with cards, look-alikes, markup in script and comment, and a cut-off tag.
 CARD_PAGE = """
 <li class="tile product-card">
   <a href="p/1"><img data-src="//cdn.example/1.png"></a>

@@ -167,6 +167,7 @@ FEED_SCHEMA = (
 def test_feed_paging_example(spark):
     import datetime as dt
 
+    # Made-up feed responses: paged reviews, a repeat across pages, an older re-fetch, '{}', cut-off JSON, a 500.
     t0 = dt.datetime(2024, 1, 1)
     r = lambda i: {"Id": i, "Rating": 5, "SubmissionTime": "2024-01-02T03:04:05.000+02:00", "ContextDataValues": {"a": {"Value": "b"}}}
     rows = [

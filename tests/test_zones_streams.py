@@ -15,6 +15,7 @@ from sheenlab.plans.requests import review_urls
 from sheenlab.sources.tables import read_csv, read_input, read_table, write_csv
 from sheenlab.streaming import keyed, landing, reviews
 
+# A made-up review export with deliberately broken rows (wrong field counts, bad values).
 REVIEWS_CSV = (
     'review_id,author_id,rating,submission_time,review_text,product_id\r\n'
     '1,a1,5,2024-01-02 03:04:05,"Love it,\r\nreally",P1\r\n'
