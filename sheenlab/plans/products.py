@@ -266,3 +266,18 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 FROM {table}"""
     for table, columns in RAW_TABLE_COLUMNS.items()
 )
+
+SCHEMA_PROFILE_SQL = NULL_COUNTS_SQL.replace(
+    "SELECT column_name, n_missing::BIGINT AS n_missing\nFROM missing UNPIVOT (n_missing FOR column_name IN (COLUMNS(*)))",
+    """, nulls AS (
+    SELECT column_name, n_missing FROM missing UNPIVOT (n_missing FOR column_name IN (COLUMNS(*)))
+), meta AS (
+    SELECT column_index AS position, column_name,
+           CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                          WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type
+    FROM duckdb_columns() WHERE table_name = 'product_info'
+)
+SELECT m.position::INTEGER AS position, m.column_name, m.data_type,
+       ((SELECT count(*) FROM trusted) - n.n_missing)::BIGINT AS non_null
+FROM meta m JOIN nulls n USING (column_name)""",
+)
