@@ -68,10 +68,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, exact linear-interpolated quartiles and max of every numeric column.
 
-    Exact quartiles use Spark's ``percentile``, whose buffer is a value-to-count
-    map: memory grows with distinct values, not rows.  For very large columns
-    use :func:`approx_quantiles`.
+    Count, mean, std, min and max are one wide aggregation; the quartiles come
+    from :func:`sheenlab.operators.quantiles.exact_quantiles` over the columns
+    unpivoted to (column, value), so no column's values gather in one task.
     """
+    from sheenlab.operators.quantiles import exact_quantiles
+
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     aggs = []
     for i, n in enumerate(names):
@@ -81,7 +83,6 @@ def describe_numeric(df: DataFrame) -> DataFrame:
             F.avg(v).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(v).alias(f"max{i}"),
         ]
     rows = F.array(
@@ -92,15 +93,22 @@ def describe_numeric(df: DataFrame) -> DataFrame:
                 F.col(f"mean{i}").alias("mean"),
                 F.col(f"std{i}").alias("std"),
                 F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("p25"),
-                F.col(f"q{i}")[1].alias("p50"),
-                F.col(f"q{i}")[2].alias("p75"),
                 F.col(f"max{i}").alias("max"),
             )
             for i, n in enumerate(names)
         ]
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    stats = df.agg(*aggs).select(F.inline(rows))
+    long = df.select(*[_present_value(df, n).alias(n) for n in names]).unpivot(
+        ids=[], values=names, variableColumnName="column_name", valueColumnName="x"
+    )
+    q = exact_quantiles(long, "column_name", "x", [0.25, 0.5, 0.75])
+    quartiles = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(f"p{int(p * 100)}") for p in (0.25, 0.5, 0.75)]
+    )
+    return stats.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def describe_categorical(df: DataFrame) -> DataFrame:

@@ -34,11 +34,18 @@ def product_card_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per currency (null its own group): cards, priced cards, min, median and max price."""
-    cards = product_card_extract(spark, tables_dir)
-    return cards.groupBy("currency").agg(
+    from sheenlab.operators.quantiles import exact_quantiles
+
+    cards = product_card_extract(spark, tables_dir).select("currency", "price").cache()
+    stats = cards.groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_cards"),
         F.count("price").alias("n_priced"),
         F.min("price").alias("min_price"),
-        F.percentile("price", 0.5).alias("median_price"),
         F.max("price").alias("max_price"),
     )
+    medians = exact_quantiles(cards, "currency", "price", [0.5]).select(
+        F.col("currency").alias("_mc"), F.col("quantile").alias("median_price")
+    )
+    return stats.join(medians, F.col("currency").eqNullSafe(F.col("_mc")), "left").select(
+        "currency", "n_cards", "n_priced", "min_price", "median_price", "max_price"
+    )

@@ -300,3 +300,24 @@ def test_review_url_list_file_in_first_seen_order(spark, odd):
     with open(parts[0], encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines == [r["url"] for r in sorted(urls, key=lambda r: (r["first_seq"], r["url"]))]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_exact_quantiles_match_pandas(spark, partitions):
+    import pandas as pd
+
+    from sheenlab.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(partitions)
+    rows = [(None, 5.0), (None, 7.0), (None, 9.0), ("c", 3.0), ("d", None), ("e", 1.0), ("e", 2.0)]
+    rows += [("a", float(v)) for v in rng.integers(0, 50, 600)] + [("b", float(v)) for v in rng.normal(size=9)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, "g", "x", [0.0, 0.25, 0.5, 0.9, 1.0], partitions).collect()}
+    frame = pd.DataFrame(rows, columns=["g", "x"]).dropna(subset=["x"])
+    want = {}
+    for key, grp in frame.groupby(frame["g"].fillna("<null>")):
+        for q in (0.0, 0.25, 0.5, 0.9, 1.0):
+            want[(None if key == "<null>" else key, q)] = float(grp["x"].quantile(q))
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
