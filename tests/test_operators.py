@@ -302,8 +302,8 @@ def test_review_url_list_file_in_first_seen_order(spark, odd):
     assert lines == [r["url"] for r in sorted(urls, key=lambda r: (r["first_seq"], r["url"]))]
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_exact_quantiles_match_pandas(spark, partitions):
+@pytest.mark.parametrize("partitions, map_limit", [(1, 0), (3, 0), (8, 0), (8, 1_000_000)])
+def test_exact_quantiles_match_pandas(spark, partitions, map_limit):
     import pandas as pd
 
     from sheenlab.operators.quantiles import exact_quantiles
@@ -312,7 +312,7 @@ def test_exact_quantiles_match_pandas(spark, partitions):
     rows = [(None, 5.0), (None, 7.0), (None, 9.0), ("c", 3.0), ("d", None), ("e", 1.0), ("e", 2.0)]
     rows += [("a", float(v)) for v in rng.integers(0, 50, 600)] + [("b", float(v)) for v in rng.normal(size=9)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, "g", "x", [0.0, 0.25, 0.5, 0.9, 1.0], partitions).collect()}
+    got = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, "g", "x", [0.0, 0.25, 0.5, 0.9, 1.0], partitions, map_limit).collect()}
     frame = pd.DataFrame(rows, columns=["g", "x"]).dropna(subset=["x"])
     want = {}
     for key, grp in frame.groupby(frame["g"].fillna("<null>")):
