@@ -120,13 +120,15 @@ def cloud_terms(texts: DataFrame, text_column: str = "review_text", threshold: f
     total = counts.agg(F.sum("n")).first()[0] or 0
     std_a = singular.select(F.col("term").alias("a"), F.col("base").alias("sa"))
     std_b = singular.select(F.col("term").alias("b"), F.col("base").alias("sb"))
-    mapped = (
-        adjacent_pairs(tokens, stop_words)
-        .join(std_a, "a", "left")
+    # Count raw pairs first (map-side combined), then map words to their singulars on the
+    # distinct pairs only, and add up pairs that become equal.
+    raw_pairs = adjacent_pairs(tokens, stop_words).groupBy("a", "b").agg(F.count(F.lit(1)).alias("k"))
+    pair_counts = (
+        raw_pairs.join(std_a, "a", "left")
         .join(std_b, "b", "left")
-        .select(F.coalesce("sa", "a").alias("a"), F.coalesce("sb", "b").alias("b"))
+        .groupBy(F.coalesce("sa", "a").alias("a"), F.coalesce("sb", "b").alias("b"))
+        .agg(F.sum("k").alias("k"))
     )
-    pair_counts = mapped.groupBy("a", "b").agg(F.count(F.lit(1)).alias("k"))
     ca = counts.select(F.col("term").alias("a"), F.col("n").alias("ca"))
     cb = counts.select(F.col("term").alias("b"), F.col("n").alias("cb"))
     scored = pair_counts.join(ca, "a").join(cb, "b").withColumn(
