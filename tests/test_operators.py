@@ -321,3 +321,14 @@ def test_exact_quantiles_match_pandas(spark, partitions, map_limit):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_one_product_newest_first(spark):
+    import datetime as dt
+
+    from sheenlab.operators.feeds import reviews_newest_first
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [("P", "b", t), ("P", "a", t), ("P", "c", None), ("P", "d", t + dt.timedelta(days=1)), ("Q", "z", t)]
+    df = spark.createDataFrame(rows, "product_id string, review_id string, submission_time timestamp")
+    assert [r["review_id"] for r in reviews_newest_first(df, "P").collect()] == ["d", "a", "b", "c"]
