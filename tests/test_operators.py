@@ -332,3 +332,30 @@ def test_one_product_newest_first(spark):
     rows = [("P", "b", t), ("P", "a", t), ("P", "c", None), ("P", "d", t + dt.timedelta(days=1)), ("Q", "z", t)]
     df = spark.createDataFrame(rows, "product_id string, review_id string, submission_time timestamp")
     assert [r["review_id"] for r in reviews_newest_first(df, "P").collect()] == ["d", "a", "b", "c"]
+
+
+def test_semi_join_falls_back_to_shuffle_join_beyond_the_limit(spark):
+    from sheenlab.operators.joins import semi_join
+
+    big = spark.createDataFrame([(f"P{i % 7}", i) for i in range(100)] + [(None, 1)], "product_id string, v int")
+    keys = spark.createDataFrame([("P1",), ("P3",), ("P3",), (None,)], "product_id string")
+    small = semi_join(big, keys, "product_id")
+    large = semi_join(big, keys, "product_id", limit=1)
+    assert _nanless(small) == _nanless(large)
+    assert large.columns == big.columns and small.count() == sum(1 for i in range(100) if i % 7 in (1, 3))
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
+
+
+def _nanless(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_single_file_csv_export(spark, tmp_path):
+    import glob
+
+    from sheenlab.sources.tables import write_csv
+
+    df = spark.range(1000).selectExpr("cast(id as string) as product_id", "repeat('x', cast(id % 5 as int)) as review_text")
+    write_csv(df.repartition(6), str(tmp_path / "one"), single_file=True)
+    assert len(glob.glob(str(tmp_path / "one" / "part-*.csv"))) == 1
