@@ -68,41 +68,33 @@ def null_counts(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, exact linear-interpolated quartiles and max of every numeric column.
 
-    Count, mean, std, min and max are one wide aggregation; the quartiles come
-    from :func:`sheenlab.operators.quantiles.exact_quantiles` over the columns
-    unpivoted to (column, value), so no column's values gather in one task.
+    The columns are unpivoted to (column, value).  When a count proves few
+    distinct (column, value) pairs, one grouped aggregation with Spark's
+    ``percentile`` gives everything; otherwise the quartiles come from
+    :func:`sheenlab.operators.quantiles.exact_quantiles`, so no column's values
+    gather in one task.
     """
-    from sheenlab.operators.quantiles import exact_quantiles
+    from sheenlab.operators.quantiles import MAP_PAIR_LIMIT, exact_quantiles
 
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-    aggs = []
-    for i, n in enumerate(names):
-        v = _present_value(df, n)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("column_name"),
-                F.col(f"n{i}").cast("bigint").alias("count"),
-                F.col(f"mean{i}").alias("mean"),
-                F.col(f"std{i}").alias("std"),
-                F.col(f"min{i}").alias("min"),
-                F.col(f"max{i}").alias("max"),
-            )
-            for i, n in enumerate(names)
-        ]
-    )
-    stats = df.agg(*aggs).select(F.inline(rows))
     long = df.select(*[_present_value(df, n).alias(n) for n in names]).unpivot(
         ids=[], values=names, variableColumnName="column_name", valueColumnName="x"
     )
-    q = exact_quantiles(long, "column_name", "x", [0.25, 0.5, 0.75])
+    x = F.col("x")
+    basics = [
+        F.count(x).cast("bigint").alias("count"),
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+    ]
+    pairs = long.where(x.isNotNull()).select("column_name", "x").distinct().limit(MAP_PAIR_LIMIT + 1).count()
+    if pairs <= MAP_PAIR_LIMIT:
+        stats = long.groupBy("column_name").agg(*basics, F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
+        quartiles = [F.col("_q")[i].alias(f"p{p}") for i, p in enumerate((25, 50, 75))]
+        return stats.select("column_name", "count", "mean", "std", "min", *quartiles, "max")
+    stats = long.groupBy("column_name").agg(*basics)
+    q = exact_quantiles(long, "column_name", "x", [0.25, 0.5, 0.75], map_limit=0)
     quartiles = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(f"p{int(p * 100)}") for p in (0.25, 0.5, 0.75)]
     )
