@@ -255,3 +255,15 @@ def test_late_review_share_matches_pandas(spark, odd):
         row = got[None if shard == "<null>" else shard]
         assert (row["n_reviews"], row["n_late"]) == (len(grp), int(grp["_late"].sum()))
         assert _close(row["late_share"], grp["_late"].mean()) and _close(row["max_delay_days"], float(grp["_days"].max()))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_binned_density_within_one_percent_of_exact(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    exact = {r["j"]: r for r in products.price_density(spark, folder).collect()}
+    binned = {r["j"]: r for r in products.binned_price_density(spark, folder).collect()}
+    assert exact.keys() == binned.keys() == set(range(200))
+    peak = max(r["density"] for r in exact.values())
+    for j, r in exact.items():
+        assert binned[j]["x"] == r["x"]
+        assert abs(binned[j]["density"] - r["density"]) <= 0.01 * peak
