@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[int, str] = {}
+_LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -40,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; a cluster job needs a shared folder for its "
             "zone tables, checkpoints and stream state"
         )
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     return _LOCAL_FALLBACK[key]
