@@ -4,7 +4,7 @@ The edit is found by deletion neighbourhoods: two lines are one word apart if
 they are equal after one word is deleted from either or from both.  Every line
 emits a hash of itself without each of its words, and equal hashes meet.  Since an
 edit leaves one half of a line as it is, only lines that share a half with
-another line need a neighbourhood.  All of it is built-in Spark functions.
+another line need a neighbourhood; a filter of fixed size holds those halves.  All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from sheenlab.llm.common import saved, table
 #: Shorter lines count as repeated only if they are equal.
 LEAST_WORDS = 8
 
+#: Size of the filter that holds the halves which several lines share.
+FILTER_BITS = 1 << 25
+
 
 def line_words(line: Column) -> Column:
     """The words of a line between white space, lower-cased."""
@@ -35,6 +38,13 @@ def _half_keys(words: Column) -> Column:
     return F.array(*halves(n), *halves(n - 1))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that has words, with its place and two hashes that together name its words."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    lines = texts.withColumn("words", line_words(F.col("raw"))).where(F.size("words") > 0)
+    return lines.withColumns({"key1": F.xxhash64("words"), "key2": F.xxhash64(F.lit(7), "words")})
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Where each repeated line stands: ``doc_id``, ``text_key`` (checksum of the text) and ``line`` (from 0).
 
@@ -44,60 +54,65 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines without words are never repeated.  Rows with the same id and text are one
     document.  Documents with a null id come first.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    lines = texts.withColumn("words", line_words(F.col("raw"))).where(F.size("words") > 0)
-    place = F.struct("doc_id", "text_key", "line")
-    keyed = saved(
-        lines.select(
-            place.alias("place"),
-            F.xxhash64("words").alias("key1"),
-            F.xxhash64(F.lit(7), "words").alias("key2"),
-            F.when(F.size("words") >= LEAST_WORDS, _half_keys(F.col("words"))).alias("halves"),
-        )
-    )
-    distinct = keyed.groupBy("key1", "key2").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
-    distinct = saved(distinct)
-    halves = distinct.where("halves is not null").select("key1", "key2", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    some = halves.join(shared, "half", "left_semi").select("key1", "key2").distinct().join(distinct, ["key1", "key2"]).select("key1", "key2", "place")
-    apart = _within_one_word(lines, saved(some))
-    copies = keyed.join(distinct.select("key1", "key2", F.col("place").alias("first")), ["key1", "key2"])
-    gone = copies.join(apart.withColumn("near", F.lit(True)), ["key1", "key2"], "left").where("near or place > first")
+    places = _lines(docs).select("key1", "key2", F.struct("doc_id", "text_key", "line").alias("place"))
+    copied = places.groupBy("key1", "key2").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
+    near = _within_one_word(_lines(docs).where(F.size("words") >= LEAST_WORDS))
+    marked = copied.unionByName(near.withColumn("first", F.lit(None).cast(copied.schema["first"].dataType)))
+    marked = marked.groupBy("key1", "key2").agg(F.min("first").alias("first"), F.max(F.col("first").isNull()).alias("near"))
+    gone = places.join(saved(marked), ["key1", "key2"]).where("near or place > first")
     return gone.select("place.*").distinct()
 
 
-def _within_one_word(lines: DataFrame, some: DataFrame) -> DataFrame:
-    """Keys of those of ``some`` lines that one word's edit turns into an earlier one."""
-    firsts = some.select("place.*", "key1", "key2")
-    firsts = firsts.withColumnRenamed("doc_id", "id")
-    here = F.col("doc_id").eqNullSafe(F.col("id"))
-    found = lines.select("doc_id", F.col("text_key"), "line", "words").join(firsts, ["text_key", "line"]).where(here)
-    words = found.select("key1", "key2", F.struct("doc_id", "text_key", "line").alias("place"), F.posexplode("words").alias("at", "word")).dropDuplicates(["key1", "key2", "at"])
+def _bits(values: DataFrame) -> DataFrame:
+    """One row with a set of hashes (column ``half``) as FILTER_BITS bits, cut into bitmaps of 4 KB; other hashes may seem to be in it."""
+    bit = F.pmod("half", F.lit(FILTER_BITS)) + 1
+    found = values.groupBy(F.bitmap_bucket_number(bit).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    every = values.sparkSession.range(1, FILTER_BITS // 32768 + 1).withColumnRenamed("id", "number").join(found, "number", "left")
+    row = F.struct("number", F.coalesce("bits", F.unhex(F.lit(""))).alias("bits"))
+    return every.agg(F.transform(F.array_sort(F.collect_list(row)), lambda r: r["bits"]).alias("bitmaps"))
+
+
+def _may_hold(half: Column) -> Column:
+    bit = F.pmod(half, F.lit(FILTER_BITS)) + 1
+    place = F.bitmap_bit_position(bit)
+    byte = F.substring(F.get("bitmaps", (F.bitmap_bucket_number(bit) - 1).cast("int")), F.floor(place / 8).cast("int") + 1, F.lit(1))
+    return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (place % 8).cast("int")) == 1, F.lit(False))
+
+
+def _within_one_word(lines: DataFrame) -> DataFrame:
+    """Keys of the lines that one word's edit turns into an earlier line."""
+    halved = lines.withColumn("halves", _half_keys(F.col("words")))
+    halves = halved.select("key1", F.explode(F.array_distinct("halves")).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("key1").alias("a"), F.max("key1").alias("b")).where("a < b")
+    bits = F.broadcast(saved(_bits(shared)))  # FILTER_BITS, whatever the lines
+    some = halved.crossJoin(bits).where(F.exists("halves", _may_hold))
+    place = F.struct("doc_id", "text_key", "line")
+    firsts = some.groupBy("key1", "key2").agg(F.min(F.struct(place.alias("place"), "raw")).alias("first"))
+    firsts = saved(firsts.select("key1", "key2", "first.*").orderBy("place")).withColumn("number", F.monotonically_increasing_id())  # rises with the place
 
     def part(salt: int, at: Column) -> Column:  # 39 bits, so that sums of millions of words don't overflow
         return F.shiftrightunsigned(F.xxhash64(F.lit(salt), at, "word"), 25)
 
-    line = Window.partitionBy("key1", "key2")
+    words = firsts.select("number", F.posexplode(F.transform(line_words(F.col("raw")), lambda w: F.xxhash64(w))).alias("at", "word"))
+    line = Window.partitionBy("number")
     until = line.orderBy("at")
-    sums = words.select(
-        "key1",
-        "key2",
-        "place",
-        "at",
-        *[c for s in (1, 2) for c in (
-            (F.sum(part(s, F.col("at"))).over(until) - part(s, F.col("at"))).alias(f"before{s}"),
-            (F.sum(part(s, F.col("at") - 1)).over(line) - F.sum(part(s, F.col("at") - 1)).over(until)).alias(f"after{s}"),
-            F.sum(part(s, F.col("at"))).over(line).alias(f"whole{s}"),
-        )],
-    )
-    without = saved(sums.select("key1", "key2", "place", "at", *[(F.col(f"before{s}") + F.col(f"after{s}")).alias(f"rest{s}") for s in (1, 2)], "whole1", "whole2"))
-    rest = ["rest1", "rest2"]
-    replaced = without.groupBy("at", *rest).agg(F.min("place").alias("first"))
-    replaced = without.join(replaced, ["at", *rest]).where("place > first").select("key1", "key2")
-    whole = without.where("at = 0").select(F.col("whole1").alias("rest1"), F.col("whole2").alias("rest2"), F.col("place").alias("short_place"), F.struct("key1", "key2").alias("short"))
-    one_more = without.join(whole, rest)
-    later = F.when(F.col("place") > F.col("short_place"), F.struct("key1", "key2")).otherwise(F.col("short"))
-    return replaced.unionAll(one_more.select(later.alias("k")).select("k.*")).distinct()
+    # The hash of a line is a sum over words and their places; without word i, all later words are one place nearer.
+    rests = [
+        F.sum(part(s, F.col("at"))).over(until) - part(s, F.col("at")) + F.sum(part(s, F.col("at") - 1)).over(line) - F.sum(part(s, F.col("at") - 1)).over(until)
+        for s in (1, 2)
+    ]
+    wholes = [F.sum(part(s, F.col("at"))).over(line) for s in (1, 2)]
+    summed = words.select("number", "at", *[c.alias(f"rest{i + 1}") for i, c in enumerate(rests)], *[c.alias(f"whole{i + 1}") for i, c in enumerate(wholes)])
+    variant = F.struct("at", "rest1", "rest2")
+    whole = F.struct(F.lit(-1).alias("at"), F.col("whole1").alias("rest1"), F.col("whole2").alias("rest2"))
+    variants = summed.select("number", F.explode(F.when(F.col("at") == 0, F.array(variant, whole)).otherwise(F.array(variant))).alias("v")).select("number", "v.*")
+    # Equal variants: the same word is missing from both lines, or from one of them.
+    rest = Window.partitionBy("rest1", "rest2")
+    same_place = F.min("number").over(Window.partitionBy("rest1", "rest2", "at"))
+    least_whole, least_cut = F.min(F.when(F.col("at") < 0, F.col("number"))).over(rest), F.min(F.when(F.col("at") >= 0, F.col("number"))).over(rest)
+    other = F.when(F.col("at") < 0, least_cut).otherwise(least_whole)
+    later = variants.select("number", F.least(same_place, other).alias("first")).where("first < number").select("number").distinct()
+    return firsts.join(later, "number", "left_semi").select("key1", "key2")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
