@@ -21,42 +21,38 @@ LEAST_WORDS = 8
 FILTER_BITS = 1 << 25
 
 
-def line_words(line: Column) -> Column:
-    """The words of a line between white space, lower-cased."""
-    return F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != "")
-
-
-def _half_keys(words: Column) -> Column:
+def _half_keys(line: Column, words: Column) -> Column:
     """Hashes of the first and last half of the line, also as halves of a line one word shorter."""
-    n = F.size(words)
 
     def halves(of: Column) -> list[Column]:
         half = F.floor(of / 2).cast("int")
-        first = F.xxhash64(F.lit(1), of, F.slice(words, F.lit(1), half))
-        return [first, F.xxhash64(F.lit(2), of, F.slice(words, n - of + half + 1, of - half))]
+        first = F.xxhash64(F.lit(1), of, F.call_function("substring_index", line, F.lit(" "), half))
+        return [first, F.xxhash64(F.lit(2), of, F.call_function("substring_index", line, F.lit(" "), half - of))]
 
-    return F.array(*halves(n), *halves(n - 1))
+    return F.array(*halves(words), *halves(words - 1))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that has words, with its place and two hashes that together name its words."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    lines = texts.withColumn("words", line_words(F.col("raw"))).where(F.size("words") > 0)
-    return lines.withColumns({"key1": F.xxhash64("words"), "key2": F.xxhash64(F.lit(7), "words")})
+    """Every line that has words, lower-cased and trimmed, with its place and two hashes that together name it."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))  # before the split: once a text, not once a line
+    texts = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    lines = texts.select("doc_id", "text_key", "line", F.lower(F.trim(F.translate("raw", "\t\r", "  "))).alias("raw")).where("raw != ''")
+    return lines.withColumns({"key1": F.xxhash64("raw"), "key2": F.xxhash64(F.lit(7), "raw")})
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Where each repeated line stands: ``doc_id``, ``text_key`` (checksum of the text) and ``line`` (from 0).
 
-    A line is repeated if an earlier one, by ``doc_id`` and then place, has the same
-    words, or if it has at least LEAST_WORDS words and one word replaced, inserted
-    or dropped makes it an earlier line.  The earlier line may be repeated itself.
+    Letter case and white space around a line don't matter, and words lie between
+    single spaces.  A line is repeated if an earlier one, by ``doc_id`` and then place,
+    equals it, or if it has at least LEAST_WORDS words and one word replaced,
+    inserted or dropped makes it an earlier line.  The earlier line may be repeated itself.
     Lines without words are never repeated.  Rows with the same id and text are one
     document.  Documents with a null id come first.
     """
     places = _lines(docs).select("key1", "key2", F.struct("doc_id", "text_key", "line").alias("place"))
     copied = places.groupBy("key1", "key2").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
-    near = _within_one_word(_lines(docs).where(F.size("words") >= LEAST_WORDS))
+    near = _within_one_word(_lines(docs))
     marked = copied.unionByName(near.withColumn("first", F.lit(None).cast(copied.schema["first"].dataType)))
     marked = marked.groupBy("key1", "key2").agg(F.min("first").alias("first"), F.max(F.col("first").isNull()).alias("near"))
     gone = places.join(saved(marked), ["key1", "key2"]).where("near or place > first")
@@ -81,8 +77,10 @@ def _may_hold(half: Column) -> Column:
 
 def _within_one_word(lines: DataFrame) -> DataFrame:
     """Keys of the lines that one word's edit turns into an earlier line."""
-    halved = lines.withColumn("halves", _half_keys(F.col("words")))
-    halves = halved.select("key1", F.explode(F.array_distinct("halves")).alias("half"))
+    words = F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1
+    long = lines.withColumn("words", words).where(F.col("words") >= LEAST_WORDS)
+    halved = long.withColumn("halves", _half_keys(F.col("raw"), F.col("words")))
+    halves = halved.select("key1", F.explode_outer("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key1").alias("a"), F.max("key1").alias("b")).where("a < b")
     bits = F.broadcast(saved(_bits(shared)))  # FILTER_BITS, whatever the lines
     some = halved.crossJoin(bits).where(F.exists("halves", _may_hold))
@@ -93,7 +91,7 @@ def _within_one_word(lines: DataFrame) -> DataFrame:
     def part(salt: int, at: Column) -> Column:  # 39 bits, so that sums of millions of words don't overflow
         return F.shiftrightunsigned(F.xxhash64(F.lit(salt), at, "word"), 25)
 
-    words = firsts.select("number", F.posexplode(F.transform(line_words(F.col("raw")), lambda w: F.xxhash64(w))).alias("at", "word"))
+    words = firsts.select("number", F.posexplode(F.transform(F.split("raw", " "), lambda w: F.xxhash64(w))).alias("at", "word"))
     line = Window.partitionBy("number")
     until = line.orderBy("at")
     # The hash of a line is a sum over words and their places; without word i, all later words are one place nearer.
