@@ -36,7 +36,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has words, lower-cased and trimmed, with its place and two hashes that together name it."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))  # before the split: once a text, not once a line
     texts = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    lines = texts.select("doc_id", "text_key", "line", F.lower(F.trim(F.translate("raw", "\t\r", "  "))).alias("raw")).where("raw != ''")
+    lines = texts.select("doc_id", "text_key", "line", F.lower(F.trim("raw", F.lit(" \t\r"))).alias("raw")).where("raw != ''")
     return lines.withColumns({"key1": F.xxhash64("raw"), "key2": F.xxhash64(F.lit(7), "raw")})
 
 
