@@ -71,7 +71,7 @@ def first_integer(text: Column | str) -> Column:
 
 def collapse_spaces(text: Column | str) -> Column:
     """White-space runs made one space."""
-    return F.regexp_replace(_col(text), r"\s+", " ")
+    return F.regexp_replace(_col(text), r"(?U)\s+", " ")
 
 
 def price_currency(text: Column | str) -> Column:
