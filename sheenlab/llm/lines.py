@@ -9,6 +9,9 @@ another line need a neighbourhood; a filter of fixed size holds those halves.  A
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,21 +25,25 @@ FILTER_BITS = 1 << 25
 
 
 def _half_keys(line: Column, words: Column) -> Column:
-    """Hashes of the first and last half of the line, also as halves of a line one word shorter."""
+    """Hashes of as many first and last words as make half the line; null for short lines.
+
+    An even number of words also gives the halves of a line one word shorter, which
+    an odd number has in common with its own.
+    """
 
-    def halves(of: Column) -> list[Column]:
-        half = F.floor(of / 2).cast("int")
-        first = F.xxhash64(F.lit(1), of, F.call_function("substring_index", line, F.lit(" "), half))
-        return [first, F.xxhash64(F.lit(2), of, F.call_function("substring_index", line, F.lit(" "), half - of))]
+    def halves(count: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(side), F.call_function("substring_index", line, F.lit(" "), n)) for side, n in ((1, count), (2, -count))]
 
-    return F.array(*halves(words), *halves(words - 1))
+    half = F.shiftright(words, 1)
+    keys = F.when(words % 2 == 1, F.array(*halves(half))).otherwise(F.array(*halves(half), *halves(half - 1)))
+    return F.when(words >= LEAST_WORDS, keys)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has words, lower-cased and trimmed, with its place and two hashes that together name it."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))  # before the split: once a text, not once a line
-    texts = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    lines = texts.select("doc_id", "text_key", "line", F.lower(F.trim("raw", F.lit(" \t\r"))).alias("raw")).where("raw != ''")
+    texts = keyed.select("doc_id", "text_key", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "raw"))
+    lines = texts.select("doc_id", "text_key", "line", F.trim("raw", F.lit(" \t\r")).alias("raw")).where("raw != ''")
     return lines.withColumns({"key1": F.xxhash64("raw"), "key2": F.xxhash64(F.lit(7), "raw")})
 
 
@@ -60,30 +67,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _bits(values: DataFrame) -> DataFrame:
-    """One row with a set of hashes (column ``half``) as FILTER_BITS bits, cut into bitmaps of 4 KB; other hashes may seem to be in it."""
-    bit = F.pmod("half", F.lit(FILTER_BITS)) + 1
-    found = values.groupBy(F.bitmap_bucket_number(bit).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    every = values.sparkSession.range(1, FILTER_BITS // 32768 + 1).withColumnRenamed("id", "number").join(found, "number", "left")
-    row = F.struct("number", F.coalesce("bits", F.unhex(F.lit(""))).alias("bits"))
-    return every.agg(F.transform(F.array_sort(F.collect_list(row)), lambda r: r["bits"]).alias("bitmaps"))
+    """One row with a set of hashes (column ``half``) as FILTER_BITS bits, 64 to a number; other hashes may seem to be in it."""
+    bit = F.pmod("half", F.lit(FILTER_BITS))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    found = values.groupBy(F.shiftright(bit, 6).alias("number")).agg(F.bit_or(one).alias("bits"))
+    every = values.sparkSession.range(FILTER_BITS // 64).withColumnRenamed("id", "number").join(found, "number", "left")
+    row = F.struct("number", F.coalesce("bits", F.lit(0)).alias("bits"))
+    return every.agg(F.array_sort(F.collect_list(row))["bits"].alias("bits"))
 
 
 def _may_hold(half: Column) -> Column:
-    bit = F.pmod(half, F.lit(FILTER_BITS)) + 1
-    place = F.bitmap_bit_position(bit)
-    byte = F.substring(F.get("bitmaps", (F.bitmap_bucket_number(bit) - 1).cast("int")), F.floor(place / 8).cast("int") + 1, F.lit(1))
-    return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (place % 8).cast("int")) == 1, F.lit(False))
+    bit = F.pmod(half, F.lit(FILTER_BITS))
+    return F.getbit(F.get("bits", F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1
 
 
 def _within_one_word(lines: DataFrame) -> DataFrame:
     """Keys of the lines that one word's edit turns into an earlier line."""
     words = F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1
-    long = lines.withColumn("words", words).where(F.col("words") >= LEAST_WORDS)
-    halved = long.withColumn("halves", _half_keys(F.col("raw"), F.col("words")))
-    halves = halved.select("key1", F.explode_outer("halves").alias("half"))
+    halved = lines.withColumn("words", words).withColumn("halves", _half_keys(F.col("raw"), F.col("words")))
+    halves = halved.select("key1", F.explode_outer("halves").alias("half")).where("half IS NOT NULL")
     shared = halves.groupBy("half").agg(F.min("key1").alias("a"), F.max("key1").alias("b")).where("a < b")
     bits = F.broadcast(saved(_bits(shared)))  # FILTER_BITS, whatever the lines
-    some = halved.crossJoin(bits).where(F.exists("halves", _may_hold))
+    held = reduce(or_, [_may_hold(F.get("halves", F.lit(i))) for i in range(4)])
+    some = halved.crossJoin(bits).where(F.coalesce(held, F.lit(False)))
     place = F.struct("doc_id", "text_key", "line")
     firsts = some.groupBy("key1", "key2").agg(F.min(F.struct(place.alias("place"), "raw")).alias("first"))
     firsts = saved(firsts.select("key1", "key2", "first.*").orderBy("place")).withColumn("number", F.monotonically_increasing_id())  # rises with the place
