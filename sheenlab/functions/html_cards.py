@@ -39,7 +39,7 @@ class Element:
         self.tag = tag
         self.attrs = attrs
         self.classes = frozenset(attrs.get("class", "").split())
-        self.children: list[Element | str] = []
+        self.children: list[Element | list[str]] = []  # a text node is a list of the pieces it was read in
 
     def iter_elements(self):
         """Descendant elements in document order (not including self)."""
@@ -52,11 +52,11 @@ class Element:
     def text_pieces(self) -> list[str]:
         """Stripped, non-empty text nodes of the subtree, skipping script and style text."""
         out: list[str] = []
-        stack: list[Element | str] = [self]
+        stack: list[Element | list[str]] = [self]
         while stack:
             node = stack.pop()
-            if isinstance(node, str):
-                piece = node.strip()
+            if isinstance(node, list):
+                piece = "".join(node).strip()
                 if piece:
                     out.append(piece)
             elif node.tag not in RAW_TEXT_TAGS:
@@ -70,8 +70,10 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {})
         self.stack = [self.root]
         self.cards: list[Element] = []
+        self.text: list[str] | None = None  # the text node being read
 
     def handle_starttag(self, tag, attrs):
+        self.text = None
         el = Element(tag, {k: ("" if v is None else v) for k, v in attrs})
         self.stack[-1].children.append(el)
         wanted = CARD_CLASSES.get(tag)
@@ -86,20 +88,35 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
+        self.text = None
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        if self.text is None:
+            self.text = []
+            self.stack[-1].children.append(self.text)
+        self.text.append(data)
+
+    def handle_comment(self, data):
+        self.text = None
+
+    def parse_marked_section(self, i, report=1):
+        """An unknown ``<![...`` is a comment, as in browsers, not an error."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
 
 
 def site_root(url: str | None) -> str | None:
-    """``https://host/`` of a page URL."""
-    if not url:
+    """``https://host/`` of a page URL; null if it is malformed."""
+    try:
+        host = urlsplit(url or "").netloc
+    except ValueError:
         return None
-    host = urlsplit(url).netloc
     return f"https://{host}/" if host else None
 
 
@@ -144,7 +161,10 @@ def card_fields(card: Element, root: str | None) -> dict:
 def _resolve(root: str | None, link: str | None) -> str | None:
     if link is None:
         return None
-    return urljoin(root, link) if root else link
+    try:
+        return urljoin(root, link) if root else link
+    except ValueError:  # a malformed link, such as http://[x
+        return None
 
 
 def page_cards(html: str | None, url: str | None) -> list[dict]:

@@ -1,74 +1,48 @@
 """Keyed upserts into Parquet tables without a transaction log.
 
-A keyed table is stored partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
-An upsert reads only the buckets the new batch touches, reduces the union of
-old and new rows to one row per key with an order-independent rule, cuts the
-lineage with a reliable checkpoint (so the job never overwrites files it is
-still reading) and replaces just those buckets with a dynamic partition
-overwrite.  Because the rule is a deterministic "best row per key", applying
-batches in any order or split, or re-applying a batch after a stop, gives the
-same table.  Parquet overwrites are not atomic: a job killed during the final
-write must be rerun with the same batch, which restores the same table.
+Every batch is reduced to its best row per key and written to a partition of its
+own; reading takes the best row per key of all partitions.  Batches may come in
+any order or split.  A batch that is written again replaces only its own
+partition, so a stop during a write costs nothing that its rerun doesn't bring
+back, and no batch rewrites older files.  ``compact`` writes the current rows to a
+new folder when the batches have become many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheenlab.operators.catalog import latest_versions
-from sheenlab.session import ensure_checkpoint_dir
-from sheenlab.sources.tables import overwrite_table, path_exists, read_table
+from sheenlab.sources.tables import overwrite_table
 
-BUCKET_COLUMN = "_bucket"
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    try:
-        return read_table(spark, path)
-    except AnalysisException:
-        return None
+UPSERT_BATCH = "upsert_batch"
 
 
 def upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    key: str | list[str],
-    best_per_key: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
+    spark: SparkSession, batch: DataFrame, path: str, batch_id: int | str, best_per_key: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Merge ``batch`` into the keyed table at ``path`` and return the whole table (without ``_bucket``)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    columns = batch.columns
-    tagged = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    current = _existing(spark, path)
-    if current is not None:
-        touched = tagged.select(BUCKET_COLUMN).distinct()
-        # At most `buckets` rows: a proven bound, so broadcasting it is safe.
-        old = current.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi").select(*columns, BUCKET_COLUMN)
-        combined = old.unionByName(tagged)
-    else:
-        combined = tagged
-    merged = best_per_key(combined.drop(BUCKET_COLUMN)).withColumn(
-        BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    )
-    if current is not None:
-        # The merge reads the buckets it is about to replace: cut the lineage first.
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    overwrite_table(merged, path, partition_by=[BUCKET_COLUMN], dynamic_partitions=True)
-    return read_table(spark, path).select(*columns)
+    """Merge ``batch`` into the keyed table at ``path`` and return the whole table.
+
+    ``batch_id`` names the batch: the same id again replaces the rows it brought before.
+    """
+    best = best_per_key(batch).select(*batch.columns)
+    tagged = best.withColumn(UPSERT_BATCH, F.lit(batch_id))
+    overwrite_table(tagged, path, partition_by=[UPSERT_BATCH], dynamic_partitions=True)
+    return best_per_key(spark.read.schema(batch.schema).parquet(path).select(*batch.columns))
+
+
+def compact(spark: SparkSession, path: str, new_path: str, best_per_key: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the current rows of a keyed table to a new folder, as its first batch."""
+    rows = spark.read.parquet(path).drop(UPSERT_BATCH)
+    upsert(spark, rows, new_path, 0, best_per_key)
 
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "code") -> DataFrame:
+def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, batch_id: int | str, key: str = "code") -> DataFrame:
     """Upsert catalogue versions: latest ``last_modified_t``, then greatest completeness, then smallest name."""
-    return upsert(spark, batch, path, key, lambda df: latest_versions(df, key=key))
+    return upsert(spark, batch, path, batch_id, lambda df: latest_versions(df, key=key))
 
 
 def latest_loaded(reviews: DataFrame, key: str = "review_id") -> DataFrame:
@@ -90,6 +64,6 @@ def latest_loaded(reviews: DataFrame, key: str = "review_id") -> DataFrame:
     )
 
 
-def upsert_reviews(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+def upsert_reviews(spark: SparkSession, batch: DataFrame, path: str, batch_id: int | str) -> DataFrame:
     """Upsert review rows keyed by review_id, the latest loaded version winning."""
-    return upsert(spark, batch.where(F.col("review_id").isNotNull()), path, "review_id", latest_loaded)
+    return upsert(spark, batch, path, batch_id, latest_loaded)

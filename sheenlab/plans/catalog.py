@@ -13,7 +13,7 @@ from sheenlab.operators.catalog import (
     top_n_per_group,
 )
 from sheenlab.operators.upserts import upsert_latest
-from sheenlab.session import fresh_workspace, job_folder
+from sheenlab.session import job_folder
 from sheenlab.sources.tables import overwrite_table, read_input, read_table
 
 
@@ -81,8 +81,8 @@ def copy_catalog_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_latest_by_barcode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the catalogue into a trusted table keyed by barcode, newest version winning; return the table."""
-    path = fresh_workspace(spark, "catalog_latest_by_barcode") + "/trusted/catalog/beauty_catalog_current"
-    return upsert_latest(spark, _catalog(spark, tables_dir), path, key="code")
+    path = job_folder(spark, tables_dir, "catalog_latest_by_barcode") + "/trusted/catalog/beauty_catalog_current"
+    return upsert_latest(spark, _catalog(spark, tables_dir), path, "beauty_catalog", key="code")
 
 
 # DuckDB SQL over the raw tables (registered as views) stating the same results, used as an

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sheenlab.functions.time import utc_month
+from sheenlab.functions.time import loaded_late, utc_month
 from sheenlab.operators.cleaning import clean_table, dedup_rows, drop_empty_rows, lowercase_column
 from sheenlab.operators.joins import inner_join
 from sheenlab.operators.marts import category_product_ids, mart_counts, review_mart
@@ -77,7 +77,7 @@ def late_review_share(spark: SparkSession, tables_dir: str, max_delay_days: int
         F.col("submission_time").isNotNull() & F.col("loaded_at").isNotNull()
     )
     delay_days = (F.unix_micros("loaded_at") - F.unix_micros("submission_time")) / F.lit(86_400_000_000)
-    late = F.col("loaded_at") > F.col("submission_time") + F.expr(f"INTERVAL {max_delay_days} DAYS")
+    late = loaded_late(max_delay_days)
     return (
         trusted.groupBy("shard")
         .agg(
@@ -93,10 +93,9 @@ def late_review_share(spark: SparkSession, tables_dir: str, max_delay_days: int
 def review_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert product_reviews into a trusted table keyed by review_id (latest loaded version wins); return it."""
     from sheenlab.operators.upserts import upsert_reviews
-    from sheenlab.session import fresh_workspace
 
-    path = fresh_workspace(spark, "review_upsert_by_id") + "/trusted/retail/reviews_by_id"
-    return upsert_reviews(spark, _reviews(spark, tables_dir), path)
+    path = job_folder(spark, tables_dir, "review_upsert_by_id") + "/trusted/retail/reviews_by_id"
+    return upsert_reviews(spark, _reviews(spark, tables_dir), path, "product_reviews")
 
 
 def skincare_products(spark: SparkSession, tables_dir: str, category: str = CATEGORY) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, FloatType
 
-from sheenlab.sources.tables import overwrite_table
+from sheenlab.sources.tables import overwrite_table, path_exists
 
 BATCH_COLUMN = "batch_id"
+DIGEST_COLUMN = "row_digest"
+DAY_COLUMN = "load_day"
 
 
 def run_available(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -28,11 +30,30 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     overwrite_table(df.withColumn(BATCH_COLUMN, F.lit(batch_id)), path, partition_by=[BATCH_COLUMN], dynamic_partitions=True)
 
 
+def write_unseen(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a batch that are new by ``row_digest``, to the batch's own partitions.
+
+    Equal rows have the same ``load_day``, so only the batch's days are looked up in
+    what earlier batches wrote.  A row is kept however late it comes, and a replayed
+    batch replaces what it wrote before.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    rows = batch.dropDuplicates([DIGEST_COLUMN])
+    if path_exists(spark, path):
+        days = [r[0] for r in batch.select(DAY_COLUMN).distinct().collect()]  # calendar days
+        written = spark.read.schema(f"{DIGEST_COLUMN} string, {DAY_COLUMN} string, {BATCH_COLUMN} bigint").parquet(path)
+        earlier = written.where((F.col(BATCH_COLUMN) < batch_id) & F.col(DAY_COLUMN).isin(days))
+        rows = rows.join(earlier, DIGEST_COLUMN, "left_anti")
+    tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    overwrite_table(tagged, path, partition_by=[BATCH_COLUMN, DAY_COLUMN], dynamic_partitions=True)
+    batch.unpersist()
+
+
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of a row's full content, equal exactly when the rows are equal (nulls equal, NaNs equal).
 
-    Streams deduplicate on this 32-byte digest instead of the whole row, so the
-    dedup state grows by 32 bytes per distinct row.  Negative zero is folded
+    Streams deduplicate on this digest instead of the whole row.  Negative zero is folded
     into zero and timestamps keep microseconds, matching Spark's own equality.
     """
     parts = []

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheenlab.functions.extract import REVIEW_URL_KEYWORDS, url_has_any
 from sheenlab.operators.feeds import REVIEW_COLUMNS, explode_reviews, parse_pages
-from sheenlab.operators.upserts import upsert
+from sheenlab.operators.upserts import UPSERT_BATCH, upsert
 from sheenlab.streaming.common import run_available
 
 _FEED_ORDER_COLUMNS = ("_neg_time", "_neg_fetch", "position")
@@ -28,8 +28,8 @@ def start_feed_reviews(feed_pages: DataFrame, table_path: str, checkpoint: str,
     """Upsert every arriving response's reviews into a table keyed by (product_id, review_id).
 
     The kept element is the one from the latest fetch, then the greatest fetch
-    id, then the smallest position, whatever order batches arrive in; the
-    upsert rewrites only the key buckets a batch touches.
+    id, then the smallest position, whatever order batches arrive in; read the
+    table with :func:`feed_reviews_table`.
     """
     spark = feed_pages.sparkSession
 
@@ -43,14 +43,14 @@ def start_feed_reviews(feed_pages: DataFrame, table_path: str, checkpoint: str,
             (-F.col("fetch_id")).alias("_neg_fetch"),
             "position",
         )
-        upsert(spark, keyed, table_path, ["product_id", "review_id"], _best_feed_element)
+        upsert(spark, keyed, table_path, batch_id, _best_feed_element)
 
     return run_available(feed_pages.writeStream.foreachBatch(body), checkpoint, available_now)
 
 
 def feed_reviews_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current distinct feed reviews."""
-    return spark.read.parquet(table_path).select("product_id", *REVIEW_COLUMNS)
+    return _best_feed_element(spark.read.parquet(table_path).drop(UPSERT_BATCH)).select("product_id", *REVIEW_COLUMNS)
 
 
 def _first_seq(df: DataFrame) -> DataFrame:
@@ -70,10 +70,10 @@ def start_request_triage(
 
     def body(batch: DataFrame, batch_id: int) -> None:
         kept = _first_seq(batch.where(url_has_any("url", keywords)))
-        upsert(spark, kept, table_path, "url", _smallest_first_seq)
+        upsert(spark, kept, table_path, batch_id, _smallest_first_seq)
 
     return run_available(requests.select("seq", "url").writeStream.foreachBatch(body), checkpoint, available_now)
 
 
 def triaged_urls(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("url", "first_seq")
+    return _smallest_first_seq(spark.read.parquet(table_path))

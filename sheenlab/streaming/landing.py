@@ -52,8 +52,7 @@ def start_land_new_files(
         # few rows per new file, so the batch's names (bounded by files_per_batch) are broadcast.
         names_df = spark.createDataFrame(sorted({(f.dataset, f.table_name) for f in found}), "dataset string, table_name string")
         known = (
-            spark.read.parquet(manifest_path)
-            .select(*MANIFEST_SCHEMA_COLUMNS)
+            manifest(spark, manifest_path)
             .join(F.broadcast(names_df), ["dataset", "table_name"], "left_semi")
             .collect()
             if path_exists(spark, manifest_path)
@@ -70,7 +69,7 @@ def start_land_new_files(
         for r in known:
             if (r["dataset"], r["table_name"]) in clashing and r["path"] not in new_paths:
                 rows.append((r["dataset"], r["table_name"], r["path"], "name_clash", r["n_columns"], r["n_rows"]))
-        upsert(spark, spark.createDataFrame(rows, MANIFEST_SCHEMA), manifest_path, "path", _prefer_clash)
+        upsert(spark, spark.createDataFrame(rows, MANIFEST_SCHEMA), manifest_path, batch_id, _prefer_clash)
 
     return run_available(new_file_stream(spark, root, files_per_batch).writeStream.foreachBatch(body), checkpoint, available_now)
 
@@ -79,4 +78,4 @@ MANIFEST_SCHEMA_COLUMNS = ("dataset", "table_name", "path", "status", "n_columns
 
 
 def manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    return spark.read.parquet(manifest_path).select(*MANIFEST_SCHEMA_COLUMNS)
+    return _prefer_clash(spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select(*MANIFEST_SCHEMA_COLUMNS))

@@ -6,43 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheenlab.functions.time import utc_date
+from sheenlab.functions.time import loaded_late, utc_date
 from sheenlab.operators.cleaning import all_missing
-from sheenlab.operators.joins import bounded_broadcast
 from sheenlab.operators.marts import category_product_ids
 from sheenlab.operators.sentiment import flag_reviews
 from sheenlab.sources.tables import path_exists, read_table
-from sheenlab.streaming.common import BATCH_COLUMN, row_digest, run_available, write_batch_partition
+from sheenlab.streaming.common import (
+    BATCH_COLUMN,
+    DAY_COLUMN,
+    DIGEST_COLUMN,
+    row_digest,
+    run_available,
+    write_batch_partition,
+    write_unseen,
+)
 
 
-def clean_review_stream(reviews: DataFrame, max_lateness: str | None = "1 day") -> DataFrame:
-    """Streaming cleaning: drop all-missing rows, drop rows equal to an earlier row of the stream, lower-case text.
-
-    Deduplication keys on a 32-byte digest of the whole row plus ``loaded_at``.
-    Rows equal in every column share their ``loaded_at``, so when the stream
-    arrives in ``loaded_at`` order (up to ``max_lateness``) a watermark on
-    ``loaded_at`` lets the state store forget digests older than the watermark
-    without ever missing a repeat: state stays bounded by the rows loaded
-    within ``max_lateness``.  Rows with a null ``loaded_at`` are never
-    expired.  ``max_lateness=None`` keeps every digest (unbounded state; use
-    the RocksDB state store provider).
-    """
-    cols = reviews.columns
-    kept = reviews.where(~all_missing(reviews)).withColumn("_digest", row_digest(reviews))
-    if max_lateness is not None:
-        kept = kept.withWatermark("loaded_at", max_lateness)
-        deduped = kept.dropDuplicates(["_digest", "loaded_at"])
-    else:
-        deduped = kept.dropDuplicates(["_digest"])
-    return deduped.select(*[F.lower("review_text").alias(c) if c == "review_text" else F.col(c) for c in cols])
+def clean_review_stream(reviews: DataFrame) -> DataFrame:
+    """Drop all-missing rows and lower-case the text; adds what :func:`write_unseen` tells repeats by."""
+    day = F.coalesce(utc_date("loaded_at").cast("string"), F.lit("none"))
+    kept = reviews.where(~all_missing(reviews)).withColumns({DIGEST_COLUMN: row_digest(reviews), DAY_COLUMN: day})
+    return kept.withColumn("review_text", F.lower("review_text"))
 
 
 def start_clean_reviews(reviews: DataFrame, trusted_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each cleaned batch to the trusted review table (exactly-once file sink)."""
-    writer = clean_review_stream(reviews).writeStream.format("parquet").option("path", trusted_path).outputMode("append")
+    """Add each batch's cleaned rows to the trusted review table unless an earlier row equals them."""
+    writer = clean_review_stream(reviews).writeStream.foreachBatch(lambda batch, batch_id: write_unseen(batch, trusted_path, batch_id))
     return run_available(writer, checkpoint, available_now)
 
 
+def clean_reviews_table(spark: SparkSession, trusted_path: str) -> DataFrame:
+    """The trusted reviews that :func:`start_clean_reviews` has written so far."""
+    return read_table(spark, trusted_path).drop(DIGEST_COLUMN, DAY_COLUMN, BATCH_COLUMN)
+
+
 def start_daily_counts(
     reviews: DataFrame, counts_path: str, late_path: str, checkpoint: str, max_delay_days: int = 7, available_now: bool = True
 ) -> StreamingQuery:
@@ -55,7 +52,7 @@ def start_daily_counts(
     """
     usable = reviews.where(
         F.col("product_id").isNotNull() & F.col("submission_time").isNotNull() & F.col("loaded_at").isNotNull()
-    ).withColumn("late", F.col("loaded_at") > F.col("submission_time") + F.expr(f"INTERVAL {max_delay_days} DAYS"))
+    ).withColumn("late", loaded_late(max_delay_days))
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
@@ -87,27 +84,15 @@ def start_mart_sentiment(
     shard: str = "reviews_0-250",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running all and positive review totals of the one-category mart, rewritten after every batch.
+    """Running all and positive review totals of the one-category mart.
 
-    Streamed rows are cleaned like the trusted table, kept when of the shard
-    and of a product in the category (a stream-static semi-join on the fixed
-    product table) and flagged; the global count is the only aggregation state.
+    Keeps a digest and the flag of every distinct review of the shard whose product is
+    in the category; :func:`mart_sentiment_totals` counts them.
     """
-    keys = bounded_broadcast(category_product_ids(products, category))
-    mart = (
-        clean_review_stream(reviews)
-        .where(F.col("shard") == F.lit(shard))
-        .join(keys, "product_id", "left_semi")
-        .select("product_id", "review_text")
-    )
-    totals = flag_reviews(mart).agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.count_if(F.col("is_positive")).cast("bigint").alias("n_positive")
-    )
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").parquet(totals_path)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(body)
+    cleaned = clean_review_stream(reviews.where(F.col("shard") == shard))
+    mart = cleaned.join(category_product_ids(products, category), "product_id", "left_semi")
+    flags = flag_reviews(mart).select("is_positive", DIGEST_COLUMN, DAY_COLUMN)
+    writer = flags.writeStream.foreachBatch(lambda batch, batch_id: write_unseen(batch, totals_path, batch_id))
     return run_available(writer, checkpoint, available_now)
 
 
@@ -115,4 +100,5 @@ def mart_sentiment_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The current running totals (zero before the first batch)."""
     if not path_exists(spark, totals_path):
         return spark.createDataFrame([(0, 0)], "n_reviews bigint, n_positive bigint")
-    return read_table(spark, totals_path).select("n_reviews", "n_positive")
+    flags = spark.read.schema("is_positive boolean").parquet(totals_path)
+    return flags.agg(F.count(F.lit(1)).alias("n_reviews"), F.count_if("is_positive").cast("bigint").alias("n_positive"))

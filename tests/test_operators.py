@@ -213,14 +213,14 @@ def test_upsert_is_order_and_split_independent(spark, tmp_path):
         ("C", "y", 0.1, t),
     ]
     whole = spark.createDataFrame(rows, cols)
-    one = {r["code"]: tuple(r) for r in upsert_latest(spark, whole, str(tmp_path / "one"), "code").collect()}
+    one = {r["code"]: tuple(r) for r in upsert_latest(spark, whole, str(tmp_path / "one"), 0, "code").collect()}
     assert one["A"][1] == "tie-b" and one["B"][1] == "named" and one["C"][1] == "y"
     path = str(tmp_path / "split")
-    for part in (rows[4:], rows[:2], rows[2:4]):
-        table = upsert_latest(spark, spark.createDataFrame(part, cols), path, "code")
+    for i, part in enumerate((rows[4:], rows[:2], rows[2:4])):
+        table = upsert_latest(spark, spark.createDataFrame(part, cols), path, i, "code")
     split = {r["code"]: tuple(r) for r in table.collect()}
     assert split == one
-    again = {r["code"]: tuple(r) for r in upsert_latest(spark, whole, path, "code").collect()}
+    again = {r["code"]: tuple(r) for r in upsert_latest(spark, whole, path, 3, "code").collect()}
     assert again == one
 
 
@@ -239,15 +239,15 @@ def test_review_upsert_by_id_batches_in_any_order(spark, odd, tmp_path):
     from sheenlab.sources.tables import read_input
 
     reviews = read_input(spark, odd, "product_reviews")
-    whole = upsert_reviews(spark, reviews, str(tmp_path / "whole"))
+    whole = upsert_reviews(spark, reviews, str(tmp_path / "whole"), 0)
     expected = sorted((tuple(_nan(v) for v in r) for r in latest_loaded(reviews).collect()), key=repr)
     assert sorted((tuple(_nan(v) for v in r) for r in whole.collect()), key=repr) == expected
     path = str(tmp_path / "split")
     parts = reviews.randomSplit([1.0, 1.0, 1.0], seed=5)
-    for part in reversed(parts):
-        table = upsert_reviews(spark, part, path)
+    for i, part in enumerate(reversed(parts)):
+        table = upsert_reviews(spark, part, path, i)
     assert sorted((tuple(_nan(v) for v in r) for r in table.collect()), key=repr) == expected
-    again = upsert_reviews(spark, table, path)
+    again = upsert_reviews(spark, table, path, 3)
     assert sorted((tuple(_nan(v) for v in r) for r in again.collect()), key=repr) == expected
     assert again.select("review_id").distinct().count() == again.count()
 

@@ -132,10 +132,10 @@ def test_stream_clean_equals_batch_and_resumes(spark, odd, tmp_path):
     stream = _stream(spark, source, "loaded_at", str(tmp_path / "src"))
     out, ckpt = str(tmp_path / "trusted"), str(tmp_path / "ckpt")
     reviews.start_clean_reviews(stream, out, ckpt)
-    first = _multiset(spark.read.parquet(out))
+    first = _multiset(reviews.clean_reviews_table(spark, out))
     assert first == _multiset(clean_table(source))
     reviews.start_clean_reviews(spark.readStream.schema(source.schema).parquet(str(tmp_path / "src")), out, ckpt)
-    assert _multiset(spark.read.parquet(out)) == first
+    assert _multiset(reviews.clean_reviews_table(spark, out)) == first
 
 
 def test_stream_feed_and_urls_equal_batch(spark, odd, tmp_path):
