@@ -1,7 +1,6 @@
 """Structured Streaming versions of the incremental jobs.
 
 Every stream keeps its progress in a checkpoint folder, so a restart resumes
-where it stopped.  Sinks are either Spark's exactly-once file sink or a
-``foreachBatch`` writer that replaces the partition of its own batch id (or
-upserts keyed rows), so a replayed batch never adds rows twice.
+where it stopped.  Sinks are ``foreachBatch`` writers that replace the partitions
+of their own batch id, so a replayed batch never adds rows twice.
 """
