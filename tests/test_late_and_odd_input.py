@@ -13,6 +13,8 @@ from sheenlab.functions.time import loaded_late
 from sheenlab.operators.catalog import latest_versions
 from sheenlab.operators.feeds import parse_pages
 from sheenlab.operators.upserts import compact, upsert_latest
+from sheenlab.plans.zones import review_csv_rows
+from sheenlab.sources.landing import raw_is_empty
 from sheenlab.streaming.common import write_unseen
 from sheenlab.streaming.reviews import clean_review_stream, clean_reviews_table
 
@@ -79,3 +81,17 @@ def test_lateness_ignores_the_time_zone(spark, zone):
         assert times.select(loaded_late(7)).first()[0] is True
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_quoted_commas_and_quotes_are_text(spark):
+    records = {",,": True, '"",""\r\n': True, "": True, '",",': False, '"""",': False, 'a,""': False}
+    rows = spark.createDataFrame([(r,) for r in records], "raw string")
+    assert {r["raw"]: r["empty"] for r in rows.select("raw", raw_is_empty(F.col("raw")).alias("empty")).collect()} == records
+
+
+def test_review_file_names_keep_spaces_and_signs(spark, tmp_path):
+    folder = tmp_path / "landing" / "retail"
+    folder.mkdir(parents=True)
+    (folder / "reviews new+1.csv").write_text("review_id,author_id,rating,submission_time,review_text,product_id\n1,a,5,,fine,P1\n")
+    good, _ = review_csv_rows(spark, str(tmp_path))
+    assert [r["path"] for r in good.collect()] == ["landing/retail/reviews new+1.csv"]
