@@ -235,7 +235,7 @@ def binned_kernel_density(values: DataFrame, points: int = 200, bins: int = 30,
     span = hi - lo
     phi0 = 1 / math.sqrt(2 * math.pi)
     d = 0.5 * math.sqrt(max_error * 8 * h**3 / (phi0 * (span + 6 * h)))
-    nodes = max(1, min(int(math.ceil(span / d)), 4_000_000))
+    nodes = max(1, math.ceil(span / d))  # only nodes near a value cost anything
     d = span / nodes if span > 0 else 1.0
     t = (F.col("x") - F.lit(lo)) / F.lit(d)
     k = F.least(F.floor(t), F.lit(nodes - 1)).cast("long")
