@@ -6,6 +6,7 @@ into null; numbers go through ``try_cast`` so bad text gives null, not an error.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,8 +22,13 @@ PRODUCT_ID_PATTERNS = (
     r"(?i)(default-[0-9]{3,}-[0-9]{3,})",
 )
 
-# A review-feed key in a configuration script: quoted name, ':' or '=', quoted value.
-PASSKEY_PATTERN = r"""(?i)['"](?:passkey|apikey)['"]\s*[:=]\s*['"]([^'"]+)['"]"""
+# Names of the review-feed key in configuration scripts.
+KEY_NAMES = ("passkey", "apiKey")
+
+# Notations of a setting: name, ':' or '=', quoted value.  NAME stands for the setting's names.
+BARE_SETTING = r"""NAME\s*[:=]\s*['"]([A-Za-z0-9]+)['"]"""
+ANY_CASE_SETTING = r"""(?i)NAME\s*[:=]\s*['"]([A-Za-z0-9-]+)['"]"""
+QUOTED_SETTING = r"""(?i)['"]NAME['"]\s*[:=]\s*['"]([^'"]+)['"]"""
 
 # Keywords of review traffic in captured request URLs (matched on the lower-cased URL).
 REVIEW_URL_KEYWORDS = ("bazaarvoice", "reviews.json", "/reviews", "review?", "ugc")
@@ -44,12 +50,22 @@ def extract_or_null(c: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(_col(c), pattern, group), F.lit(""))
 
 
-def first_matching(c: Column | str, patterns: tuple[str, ...] | list[str]) -> tuple[Column, Column]:
-    """(value, 1-based pattern number) of the first pattern in order that matches anywhere."""
-    values = [extract_or_null(c, p) for p in patterns]
-    value = F.coalesce(*values)
-    number = F.coalesce(*[F.when(v.isNotNull(), F.lit(i + 1)) for i, v in enumerate(values)])
-    return value, number
+def setting(c: Column | str, names: tuple[str, ...] | list[str], notation: str = QUOTED_SETTING) -> Column:
+    """Value of the leftmost setting in a text that has one of the names and the notation, else null."""
+    return extract_or_null(c, notation.replace("NAME", f"(?:{'|'.join(map(re.escape, names))})"))
+
+
+def first_matching(c: Column | str, patterns: tuple[str, ...] | list[str]) -> Column:
+    """Struct of ``value`` and 1-based pattern ``number`` for the first pattern in order that matches anywhere, else null.
+
+    Each pattern runs once, and those after the first match don't run.
+    """
+
+    def match(number: int, pattern: str) -> Column:
+        found = F.array(F.regexp_extract(_col(c), pattern, 1))
+        return F.transform(found, lambda v: F.when(v != "", F.struct(v.alias("value"), F.lit(number).alias("number"))))[0]
+
+    return F.coalesce(*[match(i, p) for i, p in enumerate(patterns, 1)])
 
 
 def url_has_any(url: Column | str, keywords: tuple[str, ...] | list[str]) -> Column:

@@ -167,12 +167,15 @@ def _resolve(root: str | None, link: str | None) -> str | None:
         return None
 
 
-def page_cards(html: str | None, url: str | None) -> list[dict]:
-    """The cards of one page, in document order, as dicts of raw fields."""
-    if not html:
-        return []
+def card_elements(html: str | None) -> list[Element]:
+    """The card elements of one page, in document order."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(html or "")
     builder.close()
+    return builder.cards
+
+
+def page_cards(html: str | None, url: str | None) -> list[dict]:
+    """The cards of one page, in document order, as dicts of raw fields."""
     root = site_root(url)
-    return [card_fields(card, root) for card in builder.cards]
+    return [card_fields(card, root) for card in card_elements(html)]

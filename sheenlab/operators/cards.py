@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from sheenlab.functions.extract import first_integer, price_amount, price_currency, star_rating
 from sheenlab.shipping import ship_package
@@ -37,16 +39,23 @@ def page_cards(pages: DataFrame) -> DataFrame:
 
     Only the three needed columns enter Python; every page is parsed exactly once.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
-    needed = pages.select("page_id", "url", "html")
-    slots = spark.sparkContext.defaultParallelism
-    if needed.rdd.getNumPartitions() < slots:
-        # Parsing is CPU-bound Python: a page table stored in fewer splits than
-        # there are task slots is spread out first.  Large inputs already have
-        # more splits than slots and are parsed where they are read.
-        needed = needed.repartition(slots, "page_id")
-    return needed.mapInPandas(_parse_pages, PAGE_CARDS_SCHEMA)
+    ship_package(pages.sparkSession)
+    return pages.select("page_id", "url", "html").mapInPandas(_parse_pages, PAGE_CARDS_SCHEMA)
+
+
+def _count_cards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from sheenlab.functions.html_cards import card_elements
+
+    for batch in batches:
+        counts = pa.array([len(card_elements(h)) for h in batch.column("html").to_pylist()], pa.int32())
+        yield batch.drop_columns(["html"]).append_column("n_cards", counts)
+
+
+def card_counts(pages: DataFrame) -> DataFrame:
+    """The pages with ``n_cards``, the number of their cards, in place of ``html``."""
+    ship_package(pages.sparkSession)
+    schema = StructType([f for f in pages.schema if f.name != "html"]).add("n_cards", IntegerType())
+    return pages.mapInArrow(_count_cards, schema)
 
 
 def typed_cards(parsed: DataFrame) -> DataFrame:

@@ -32,6 +32,13 @@ def pair_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("category", "brand").agg(F.count(F.lit(1)).alias("n"))
 
 
+def largest_share(counts: DataFrame, group: str = "category", item: str = "brand") -> DataFrame:
+    """Per group: all rows, the most frequent item (ties: the smallest), its rows and their share of all."""
+    top = F.min_by(item, F.struct(-F.col("n"), item))
+    shares = counts.groupBy(group).agg(F.sum("n").alias("n_rows"), top.alias(f"top_{item}"), F.max("n").alias("n_top"))
+    return shares.withColumn("top_share", F.col("n_top") / F.col("n_rows"))
+
+
 def top_n_per_group(counts: DataFrame, group: str, item: str, n: int = 10, count_column: str = "n") -> DataFrame:
     """Rank items within each group by count descending, then item ascending; keep ranks 1..n.
 

@@ -40,6 +40,25 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's full content, equal exactly when the rows are equal (nulls equal, NaNs equal).
+
+    It stands for the row where long texts should not travel.  Negative zero is folded
+    into zero and timestamps keep microseconds, matching Spark's own equality.
+    """
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (DoubleType, FloatType)):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        parts.append(c.alias(f.name))
+    text = F.to_json(
+        F.struct(*parts),
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
+    )
+    return F.sha2(text, 256)
+
+
 def lowercase_column(df: DataFrame, column: str = "review_text") -> DataFrame:
     """Lower-case one text column if the table has it; everything else is unchanged."""
     if column not in df.columns:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheenlab.operators.cleaning import clean_table
-from sheenlab.operators.joins import semi_join
 
 
 def category_product_ids(
@@ -20,7 +19,7 @@ def reviews_in_category(
     reviews: DataFrame, products: DataFrame, category: str = "Skincare", key: str = "product_id"
 ) -> DataFrame:
     """Review rows whose product is in the category; repeated products never multiply reviews."""
-    return semi_join(reviews, category_product_ids(products, category, key=key), key)
+    return reviews.join(category_product_ids(products, category, key=key), key, "left_semi").select(*reviews.columns)
 
 
 def review_mart(

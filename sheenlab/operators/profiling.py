@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from sheenlab.operators.cleaning import missing
+from sheenlab.operators.cleaning import all_missing, missing, row_digest
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
@@ -68,13 +68,11 @@ def null_counts(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, exact linear-interpolated quartiles and max of every numeric column.
 
-    The columns are unpivoted to (column, value).  When a count proves few
-    distinct (column, value) pairs, one grouped aggregation with Spark's
-    ``percentile`` gives everything; otherwise the quartiles come from
+    The columns are unpivoted to (column, value), and the quartiles come from
     :func:`sheenlab.operators.quantiles.exact_quantiles`, so no column's values
     gather in one task.
     """
-    from sheenlab.operators.quantiles import MAP_PAIR_LIMIT, exact_quantiles
+    from sheenlab.operators.quantiles import exact_quantiles
 
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     long = df.select(*[_present_value(df, n).alias(n) for n in names]).unpivot(
@@ -88,13 +86,8 @@ def describe_numeric(df: DataFrame) -> DataFrame:
         F.min(x).alias("min"),
         F.max(x).alias("max"),
     ]
-    pairs = long.where(x.isNotNull()).select("column_name", "x").distinct().limit(MAP_PAIR_LIMIT + 1).count()
-    if pairs <= MAP_PAIR_LIMIT:
-        stats = long.groupBy("column_name").agg(*basics, F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
-        quartiles = [F.col("_q")[i].alias(f"p{p}") for i, p in enumerate((25, 50, 75))]
-        return stats.select("column_name", "count", "mean", "std", "min", *quartiles, "max")
     stats = long.groupBy("column_name").agg(*basics)
-    q = exact_quantiles(long, "column_name", "x", [0.25, 0.5, 0.75], map_limit=0)
+    q = exact_quantiles(long, "column_name", "x", [0.25, 0.5, 0.75])
     quartiles = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(f"p{int(p * 100)}") for p in (0.25, 0.5, 0.75)]
     )
@@ -262,16 +255,14 @@ def approx_quantiles(values: DataFrame, probabilities: list[float], accuracy: in
 def row_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row: table_name, all rows, distinct rows (nulls and NaNs equal) and all-missing rows.
 
-    Rows are first grouped by their full content with map-side combining, so
-    repeated rows cost one group each; the counts are then summed.
+    Rows are grouped by a digest of their content, so long texts don't travel;
+    repeated rows collapse in each task.
     """
-    from sheenlab.operators.cleaning import all_missing
-
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_k"))
-    flagged = groups.withColumn("_empty", all_missing(df))
-    return flagged.agg(
+    rows = df.select(row_digest(df).alias("digest"), all_missing(df).alias("empty"))
+    groups = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("k"), F.max("empty").alias("empty"))
+    return groups.agg(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.coalesce(F.sum(F.when(F.col("_empty"), F.col("_k")).otherwise(0)), F.lit(0)).cast("bigint").alias("n_all_missing"),
+        F.coalesce(F.sum(F.when(F.col("empty"), F.col("k")).otherwise(0)), F.lit(0)).cast("bigint").alias("n_all_missing"),
     )

@@ -10,9 +10,6 @@ task holds more than one range of one group, and the rows holding the needed
 ranks are picked.  Quantile ``q`` of ``n`` values is the value at 0-based
 position ``(n - 1) q``, interpolating linearly between its two neighbours.
 A null group is a group of its own.
-
-When a count shows few distinct (group, value) pairs, the map that Spark's
-``percentile`` keeps is provably small, and that single aggregation is used.
 """
 
 from __future__ import annotations
@@ -20,11 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheenlab.session import ensure_checkpoint_dir
-
-
-# Most distinct (group, value) pairs kept in Spark's in-memory percentile map.
-MAP_PAIR_LIMIT = 1_000_000
+from sheenlab.session import checkpointed
 
 
 def exact_quantiles(
@@ -33,36 +26,19 @@ def exact_quantiles(
     value: str,
     probabilities: list[float],
     partitions: int | None = None,
-    map_limit: int = MAP_PAIR_LIMIT,
 ) -> DataFrame:
     """Per group and probability ``q``: the exact linear-interpolated quantile, as ``(group, q, quantile)``.
 
     Null values are ignored; groups with no value get no rows.
     """
-    present = values.where(F.col(value).isNotNull())
-    pairs = present.select(group, value).distinct().limit(map_limit + 1).count()
-    if pairs <= map_limit:
-        qs = F.percentile(F.col(value).cast("double"), [float(q) for q in probabilities])
-        per_group = present.groupBy(group).agg(qs.alias("_qs"))
-        return per_group.select(
-            group, F.posexplode("_qs").alias("_i", "quantile")
-        ).select(group, F.element_at(F.array(*[F.lit(float(q)) for q in probabilities]), F.col("_i") + 1).alias("q"), "quantile")
-    return _ranged_quantiles(values, group, value, probabilities, partitions)
-
-
-def _ranged_quantiles(
-    values: DataFrame, group: str, value: str, probabilities: list[float], partitions: int | None
-) -> DataFrame:
     spark = values.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ensure_checkpoint_dir(spark)
-    counts = (
+    counts = checkpointed(
         values.where(F.col(value).isNotNull())
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("_c"))
         .repartitionByRange(parts, group, value)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     g = F.col(group)
     per_part = counts.groupBy(group, "_part").agg(F.sum("_c").alias("_pc"))

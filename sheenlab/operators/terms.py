@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheenlab.functions.text import STOP_WORDS, token_rows, word_tokens
+from sheenlab.session import checkpointed
 
 
 def token_counts(texts: DataFrame, text_column: str = "review_text", keys: list[str] | None = None,
@@ -87,42 +88,32 @@ def collocation_score(k: Column, ca: Column, cb: Column, total: Column) -> Colum
     return F.when((total > ca) & (total > cb), score).otherwise(F.lit(0.0))
 
 
-def adjacent_pairs(tokens: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
-    """Adjacent pairs (a, b) of each token array ``t`` (stop words kept), skipping pairs that hold a stop word."""
-    pairs = tokens.where(F.size("t") >= 2).select(
-        F.explode(
-            F.zip_with(
-                F.slice("t", 1, F.size("t") - 1),
-                F.slice("t", 2, F.size("t") - 1),
-                lambda a, b: F.struct(a.alias("a"), b.alias("b")),
-            )
-        ).alias("p")
-    )
-    stops = F.array(*[F.lit(w) for w in stop_words])
-    return pairs.select("p.a", "p.b").where(~F.array_contains(stops, F.col("a")) & ~F.array_contains(stops, F.col("b")))
+def followed_counts(texts: DataFrame, text_column: str = "review_text") -> DataFrame:
+    """How often word ``a`` is followed by word ``b`` (null at the end of a text): columns ``a, b, n``.  Stop words count."""
+    words = texts.select(word_tokens(text_column, None).alias("t"))
+    pairs = F.zip_with("t", F.slice("t", 2, F.size("t")), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    return words.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n"))
 
 
 def cloud_terms(texts: DataFrame, text_column: str = "review_text", threshold: float = 30.0, k: int = 200,
                 stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
     """The top ``k`` word-cloud terms with weights, two-word collocations included.
 
-    Texts are tokenised once (stop words kept, for pairing) and cached; unigram
-    counts drop the stop words.  Pair words are mapped to their merged
+    Texts are read and tokenised once, to counts of adjacent words, which also add
+    up to the counts of single words; stop words drop out after that.  Pair words are mapped to their merged
     singular; a pair whose score exceeds ``threshold`` (computed from the
     original counts) becomes a term with the pair count, which is subtracted
     from both words.
     """
-    texts = texts.select(text_column).cache()
-    tokens = texts.select(word_tokens(text_column, None).alias("t"))
-    raw = token_counts(texts, text_column, stop_words=stop_words).cache()
-    singular = plural_map(raw).cache()
-    counts = merge_plurals(raw).cache()
+    followed = checkpointed(followed_counts(texts, text_column)).where(~F.col("a").isin(*stop_words))
+    raw = followed.groupBy(F.col("a").alias("term")).agg(F.sum("n").alias("n"))
+    singular = plural_map(raw)
+    counts = merge_plurals(raw)
     total = counts.agg(F.sum("n")).first()[0] or 0
     std_a = singular.select(F.col("term").alias("a"), F.col("base").alias("sa"))
     std_b = singular.select(F.col("term").alias("b"), F.col("base").alias("sb"))
-    # Count raw pairs first (map-side combined), then map words to their singulars on the
-    # distinct pairs only, and add up pairs that become equal.
-    raw_pairs = adjacent_pairs(tokens, stop_words).groupBy("a", "b").agg(F.count(F.lit(1)).alias("k"))
+    # Map words to their singulars on the distinct pairs only, and add up pairs that become equal.
+    raw_pairs = followed.where(F.col("b").isNotNull() & ~F.col("b").isin(*stop_words)).withColumnRenamed("n", "k")
     pair_counts = (
         raw_pairs.join(std_a, "a", "left")
         .join(std_b, "b", "left")

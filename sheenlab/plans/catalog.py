@@ -9,6 +9,7 @@ from sheenlab.operators.catalog import (
     brand_lists,
     category_brand_pairs,
     category_rows,
+    largest_share,
     pair_counts,
     top_n_per_group,
 )
@@ -85,6 +86,11 @@ def catalog_latest_by_barcode(spark: SparkSession, tables_dir: str) -> DataFrame
     return upsert_latest(spark, _catalog(spark, tables_dir), path, "beauty_catalog", key="code")
 
 
+def catalog_category_brand_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each category's rows that its most frequent brand holds, to find hot brands before heavy joins."""
+    return largest_share(category_brand_counts(spark, tables_dir))
+
+
 # DuckDB SQL over the raw tables (registered as views) stating the same results, used as an
 # independent check of the jobs above.
 _CATALOG_PAIRS_SQL = """
@@ -134,3 +140,8 @@ SELECT * EXCLUDE (k) FROM (
     FROM beauty_catalog
 ) WHERE k = 1
 """
+
+CATALOG_CATEGORY_BRAND_SKEW_SQL = f"""
+SELECT category, sum(n)::BIGINT AS n_rows, arg_min(brand, (-n, brand)) AS top_brand, max(n) AS n_top, max(n) / sum(n) AS top_share
+FROM ({CATEGORY_BRAND_COUNTS_SQL}) GROUP BY category
+"""

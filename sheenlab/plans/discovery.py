@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheenlab.functions.extract import PASSKEY_PATTERN, PRODUCT_ID_PATTERNS, extract_or_null, first_matching
+from sheenlab.functions.extract import ANY_CASE_SETTING, BARE_SETTING, KEY_NAMES, PRODUCT_ID_PATTERNS, QUOTED_SETTING, first_matching, setting
 from sheenlab.sources.tables import read_input
 
 
 def page_product_ids(pages: DataFrame, patterns: tuple[str, ...] = PRODUCT_ID_PATTERNS) -> DataFrame:
     """Per page: the id of the first marker pattern that matches anywhere, and that pattern's number."""
-    value, number = first_matching("html", patterns)
-    return pages.select("page_id", value.alias("product_id"), number.cast("int").alias("pattern"))
+    found = pages.select("page_id", first_matching("html", patterns).alias("found"))
+    return found.select("page_id", F.col("found.value").alias("product_id"), F.col("found.number").alias("pattern"))
 
 
 def first_key_per_group(
@@ -23,7 +23,7 @@ def first_key_per_group(
     A ``min_by`` aggregate: partial results per task, so a site with many
     scripts never gathers them in one place.
     """
-    keyed = scripts.withColumn("_key", extract_or_null("text", PASSKEY_PATTERN))
+    keyed = scripts.withColumn("_key", setting("text", KEY_NAMES))
     has = F.col("_key").isNotNull()
     best = F.min_by(
         F.when(has, F.struct(F.col("_key").alias("passkey"), F.col(tiebreak).alias("script_id"))),
@@ -42,7 +42,22 @@ def passkey_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_key_per_group(read_input(spark, tables_dir, "config_scripts"))
 
 
+def feed_key_notations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed key of every configuration script in each notation, to find keys that discovery doesn't see."""
+    notations = {"bare_key": BARE_SETTING, "any_case_key": ANY_CASE_SETTING, "quoted_key": QUOTED_SETTING}
+    keys = [setting("text", KEY_NAMES, notation).alias(name) for name, notation in notations.items()]
+    return read_input(spark, tables_dir, "config_scripts").select("script_id", "site", *keys)
+
+
 # DuckDB SQL over the raw tables (registered as views) stating the same results.
+FEED_KEY_NOTATIONS_SQL = """
+SELECT script_id, site,
+       nullif(regexp_extract(text, '(?:passkey|apiKey)\\s*[:=]\\s*[''"]([A-Za-z0-9]+)[''"]', 1), '') AS bare_key,
+       nullif(regexp_extract(text, '(?i)(?:passkey|apikey)\\s*[:=]\\s*[''"]([A-Za-z0-9-]+)[''"]', 1), '') AS any_case_key,
+       nullif(regexp_extract(text, '(?i)[''"](?:passkey|apikey)[''"]\\s*[:=]\\s*[''"]([^''"]+)[''"]', 1), '') AS quoted_key
+FROM config_scripts
+"""
+
 PASSKEY_DISCOVERY_SQL = """
 WITH keyed AS (
     SELECT site, priority, script_id,

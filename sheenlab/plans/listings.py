@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheenlab.operators.cards import page_cards, typed_cards
+from sheenlab.operators.cards import card_counts, page_cards, typed_cards
+from sheenlab.operators.quantiles import exact_quantiles
+from sheenlab.session import checkpointed
 from sheenlab.sources.tables import read_input
 
 
@@ -15,11 +17,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_card_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards on every stored listing page, whatever its status."""
-    pages = _pages(spark, tables_dir)
-    counts = page_cards(pages).select("page_id", "n_cards")
-    return pages.select("page_id", "url", "http_status").join(counts, "page_id").select(
-        "page_id", "url", "http_status", "n_cards"
-    )
+    return card_counts(_pages(spark, tables_dir).select("page_id", "url", "http_status", "html"))
 
 
 def pages_without_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,9 +32,7 @@ def product_card_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per currency (null its own group): cards, priced cards, min, median and max price."""
-    from sheenlab.operators.quantiles import exact_quantiles
-
-    cards = product_card_extract(spark, tables_dir).select("currency", "price").cache()
+    cards = checkpointed(product_card_extract(spark, tables_dir).select("currency", "price"))
     stats = cards.groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_cards"),
         F.count("price").alias("n_priced"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheenlab.operators import models
-from sheenlab.session import job_folder
+from sheenlab.session import checkpointed, job_folder
 from sheenlab.sources.tables import append_table, read_input, read_table
 
 N_ESTIMATORS = 80
@@ -23,7 +23,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, tables_dir: str):
-    split = _split(spark, tables_dir).cache()
+    split = checkpointed(_split(spark, tables_dir))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     return models.train_forest(train, N_ESTIMATORS, MAX_DEPTH), train, test

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sheenlab.functions.time import loaded_late, utc_month
 from sheenlab.operators.cleaning import clean_table, dedup_rows, drop_empty_rows, lowercase_column
-from sheenlab.operators.joins import inner_join
 from sheenlab.operators.marts import category_product_ids, mart_counts, review_mart
 from sheenlab.operators.marts import reviews_in_category as _reviews_in_category
 from sheenlab.operators.sampling import preview, seeded_sample
@@ -175,7 +174,10 @@ def brand_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positive share per primary category, each review counted once per distinct category of its product."""
+    """Positive share per primary category, each review counted once per distinct category of its product.
+
+    Reviews are totalled per product before the join, so a product with very many reviews is one row in it.
+    """
     pairs = (
         _products(spark, tables_dir)
         .select("product_id", "primary_category")
@@ -183,10 +185,9 @@ def category_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame
         .distinct()
     )
     reviews = trusted_reviews(spark, tables_dir).select("product_id", "review_text")
-    flagged = flag_reviews(inner_join(reviews, pairs, "product_id"))
-    return positive_share_by(flagged, "primary_category").select(
-        "primary_category", "n_reviews", "n_positive", "positive_share"
-    )
+    per_product = positive_share_by(flag_reviews(reviews), "product_id").join(pairs, "product_id")
+    totals = per_product.groupBy("primary_category").agg(F.sum("n_reviews").alias("n_reviews"), F.sum("n_positive").alias("n_positive"))
+    return totals.withColumn("positive_share", F.col("n_positive") / F.col("n_reviews"))
 
 
 def rating_sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

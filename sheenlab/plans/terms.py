@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheenlab.operators.joins import inner_join
 from sheenlab.operators.terms import cloud_terms, merged_token_counts, top_terms
 from sheenlab.functions.text import STOP_WORDS
 from sheenlab.plans.reviews import _TRUSTED_REVIEWS_SQL, skincare_mart, trusted_reviews
@@ -30,7 +29,7 @@ def top_terms_per_category(spark: SparkSession, tables_dir: str, n: int = 20) ->
         .where(F.col("product_id").isNotNull() & F.col("primary_category").isNotNull())
         .distinct()
     )
-    reviews = inner_join(trusted_reviews(spark, tables_dir).select("product_id", "review_text"), pairs, "product_id")
+    reviews = trusted_reviews(spark, tables_dir).select("product_id", "review_text").join(pairs, "product_id")
     counts = merged_token_counts(reviews, keys=["primary_category"])
     return top_terms(counts, "primary_category", n).select("primary_category", "rank", "term", "n")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -56,6 +56,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows read back from the shared folder: computed once, and kept when an executor is lost."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one job's outputs under the shared root: ``<root>/sheenlab/<parts>``."""
     path = "/".join([shared_root(spark), "sheenlab", *parts])

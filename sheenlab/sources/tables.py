@@ -9,13 +9,12 @@ passed straight through.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Marker that stands for a null field when CSV is read back.  Writing leaves
-# nulls as empty unquoted fields and empty strings as "", so with this marker
-# on the read side null and '' stay distinct.
-CSV_NULL_MARKER = "\u0001"
+from sheenlab.session import checkpointed
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -25,16 +24,22 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": CSV_NULL_MARKER,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "mode": "PERMISSIVE",
-}
+
+def csv_read_options() -> dict[str, str]:
+    """Options under which null (an empty unquoted field) and '' (``""``) stay distinct.
+
+    Spark wants a text that stands for null.  It is a new random one each time, so no field can hold it.
+    """
+    return {
+        "header": "true",
+        "multiLine": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "nullValue": uuid.uuid4().hex,
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "mode": "PERMISSIVE",
+    }
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -91,17 +96,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or any RFC 4180 CSV with a header) with a fixed schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**csv_read_options()).schema(schema).csv(path)
 
 
 def write_lines(df: DataFrame, column: str, order_by: list[str], path: str, single_file: bool = False) -> None:
     """Write one value per line, in the given order, as a text folder (one part file with ``single_file``).
 
     The sort is a range-partitioned global sort, so part files hold consecutive
-    runs and reading them in name order gives the lines in order; coalescing
-    the sorted partitions into one keeps that order in a single file.
+    runs and reading them in name order gives the lines in order.  For a single
+    file the sorted parts are saved first; one task then only joins them.
     """
     ordered = df.orderBy(*order_by).select(column)
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = checkpointed(ordered).coalesce(1)
     ordered.write.mode("overwrite").text(path)

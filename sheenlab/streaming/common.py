@@ -1,11 +1,10 @@
-"""Shared streaming helpers: run to completion, idempotent per-batch writes, row digests."""
+"""Shared streaming helpers: run to completion, idempotent per-batch writes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, FloatType
 
 from sheenlab.sources.tables import overwrite_table, path_exists
 
@@ -48,22 +47,3 @@ def write_unseen(batch: DataFrame, path: str, batch_id: int) -> None:
     tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
     overwrite_table(tagged, path, partition_by=[BATCH_COLUMN, DAY_COLUMN], dynamic_partitions=True)
     batch.unpersist()
-
-
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a row's full content, equal exactly when the rows are equal (nulls equal, NaNs equal).
-
-    Streams deduplicate on this digest instead of the whole row.  Negative zero is folded
-    into zero and timestamps keep microseconds, matching Spark's own equality.
-    """
-    parts = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-        parts.append(c.alias(f.name))
-    text = F.to_json(
-        F.struct(*parts),
-        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
-    )
-    return F.sha2(text, 256)

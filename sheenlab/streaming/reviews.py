@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheenlab.functions.time import loaded_late, utc_date
-from sheenlab.operators.cleaning import all_missing
+from sheenlab.operators.cleaning import all_missing, row_digest
 from sheenlab.operators.marts import category_product_ids
 from sheenlab.operators.sentiment import flag_reviews
 from sheenlab.sources.tables import path_exists, read_table
@@ -15,7 +15,6 @@ from sheenlab.streaming.common import (
     BATCH_COLUMN,
     DAY_COLUMN,
     DIGEST_COLUMN,
-    row_digest,
     run_available,
     write_batch_partition,
     write_unseen,

@@ -96,6 +96,5 @@ def test_first_integer(spark, text, expected):
 )
 def test_product_id_patterns(spark, html, expected, number):
     df = spark.createDataFrame([(html,)], "html string")
-    value, n = first_matching("html", PRODUCT_ID_PATTERNS)
-    row = df.select(value.alias("v"), n.alias("n")).first()
-    assert (row["v"], row["n"]) == (expected, number)
+    found = df.select(first_matching("html", PRODUCT_ID_PATTERNS).alias("f")).first()["f"]
+    assert found == (None if expected is None else (expected, number))

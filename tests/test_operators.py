@@ -302,8 +302,8 @@ def test_review_url_list_file_in_first_seen_order(spark, odd):
     assert lines == [r["url"] for r in sorted(urls, key=lambda r: (r["first_seq"], r["url"]))]
 
 
-@pytest.mark.parametrize("partitions, map_limit", [(1, 0), (3, 0), (8, 0), (8, 1_000_000)])
-def test_exact_quantiles_match_pandas(spark, partitions, map_limit):
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_exact_quantiles_match_pandas(spark, partitions):
     import pandas as pd
 
     from sheenlab.operators.quantiles import exact_quantiles
@@ -312,7 +312,7 @@ def test_exact_quantiles_match_pandas(spark, partitions, map_limit):
     rows = [(None, 5.0), (None, 7.0), (None, 9.0), ("c", 3.0), ("d", None), ("e", 1.0), ("e", 2.0)]
     rows += [("a", float(v)) for v in rng.integers(0, 50, 600)] + [("b", float(v)) for v in rng.normal(size=9)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, "g", "x", [0.0, 0.25, 0.5, 0.9, 1.0], partitions, map_limit).collect()}
+    got = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, "g", "x", [0.0, 0.25, 0.5, 0.9, 1.0], partitions).collect()}
     frame = pd.DataFrame(rows, columns=["g", "x"]).dropna(subset=["x"])
     want = {}
     for key, grp in frame.groupby(frame["g"].fillna("<null>")):
@@ -334,21 +334,18 @@ def test_one_product_newest_first(spark):
     assert [r["review_id"] for r in reviews_newest_first(df, "P").collect()] == ["d", "a", "b", "c"]
 
 
-def test_semi_join_falls_back_to_shuffle_join_beyond_the_limit(spark):
-    from sheenlab.operators.joins import semi_join
+def test_results_are_equal_with_and_without_broadcasts(spark, odd):
+    from sheenlab.plans.reviews import category_sentiment_report, skincare_review_mart
 
-    big = spark.createDataFrame([(f"P{i % 7}", i) for i in range(100)] + [(None, 1)], "product_id string, v int")
-    keys = spark.createDataFrame([("P1",), ("P3",), ("P3",), (None,)], "product_id string")
-    small = semi_join(big, keys, "product_id")
-    large = semi_join(big, keys, "product_id", limit=1)
-    assert _nanless(small) == _nanless(large)
-    assert large.columns == big.columns and small.count() == sum(1 for i in range(100) if i % 7 in (1, 3))
-    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
+    def results():
+        return [sorted(map(tuple, job(spark, odd).collect()), key=repr) for job in (category_sentiment_report, skincare_review_mart)]
 
-
-def _nanless(df):
-    return sorted(tuple(r) for r in df.collect())
+    usual = results()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert results() == usual
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_single_file_csv_export(spark, tmp_path):
