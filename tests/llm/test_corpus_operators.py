@@ -105,6 +105,22 @@ def test_passages_cover_a_shared_stretch(spark):
         assert (min(own)[0], max(b for _, b in own)) == (50, 120)
 
 
+def _covered(found, doc: int, start: int, end: int) -> float:
+    """The share of a stretch of words that the rows of a document, on either side, hold."""
+    own = [(r.start_word, r.end_word) for r in found if r.doc_id == doc] + [(r.other_start, r.other_end) for r in found if r.other_id == doc]
+    return len({i for a, b in own for i in range(max(a, start), min(b, end))}) / (end - start)
+
+
+def test_passages_apart_from_each_other_are_kept(spark):
+    one, two = _words(1, 60), _words(2, 60)
+    rows = [(i, " ".join([*_words(10 + i, 30), *one, *_words(20 + i, 60), *two, *_words(30 + i, 30)])) for i in (1, 2)]
+    rows += [(3, " ".join([*_words(5, 200), *_words(6, 200)])), (4, " ".join([*_words(5, 200), *_words(7, 150), *_words(6, 200)]))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(_covered(found, i, a, a + 60) == 1 for i in (1, 2) for a in (30, 150))
+    assert _covered(found, 3, 0, 400) == _covered(found, 4, 0, 200) == _covered(found, 4, 350, 550) == 1
+    assert all(r.equal >= 0.8 for r in found)
+
+
 def test_byte_bpe_round_trip(docs):
     bpe = byte_bpe.ByteBpe(*(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{end}") for end in ("json", "tiktoken")))
     texts = ["", "it's  déjà vu 12½\n\n x_y <|endoftext|>", " 　日本 👩‍🚀"]
