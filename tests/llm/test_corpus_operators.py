@@ -121,6 +121,17 @@ def test_passages_apart_from_each_other_are_kept(spark):
     assert all(r.equal >= 0.8 for r in found)
 
 
+@pytest.mark.parametrize("every", [10, 12, 15])
+def test_passages_with_changes_all_over_are_found(spark, every):
+    rows = []
+    for i in range(100):
+        shared = _words(1000 + i, 60)
+        changed = ["changed" if k % every == every // 2 else w for k, w in enumerate(shared)]
+        rows += [(2 * i, " ".join([*_words(2000 + i, 40), *shared, *_words(3000 + i, 40)])), (2 * i + 1, " ".join([*_words(4000 + i, 40), *changed, *_words(5000 + i, 40)]))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {i for r in found for i in (r.doc_id, r.other_id)} == set(range(200))
+
+
 def test_byte_bpe_round_trip(docs):
     bpe = byte_bpe.ByteBpe(*(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{end}") for end in ("json", "tiktoken")))
     texts = ["", "it's  déjà vu 12½\n\n x_y <|endoftext|>", " 　日本 👩‍🚀"]
