@@ -132,6 +132,25 @@ def test_passages_with_changes_all_over_are_found(spark, every):
     assert {i for r in found for i in (r.doc_id, r.other_id)} == set(range(200))
 
 
+def test_passages_whose_halves_stand_elsewhere_are_found(spark):
+    rows = []
+    for i in range(0, 160, 4):
+        shared = _words(1000 + i, 60)
+        parts = [shared[:30], shared[30:], shared, shared]
+        rows += [(i + k, " ".join([*_words(2000 + i + k, 40), *part, *_words(3000 + i + k, 40)])) for k, part in enumerate(parts)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(_covered(found, i + k, 40, 100) == 1 for i in range(0, 160, 4) for k in (2, 3))
+
+
+def test_every_place_of_a_passage_is_found(spark):
+    shared, line = _words(1, 60), _words(2, 8)
+    twice = [*_words(3, 50), *shared, *_words(4, 70), *shared, *_words(5, 50)]
+    rows = [(1, " ".join(twice)), (2, " ".join([*_words(6, 50), *shared])), (3, " ".join([*_words(7, 20), *line * 10])), (4, " ".join([*line * 10, *_words(8, 20)]))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert _covered(found, 1, 50, 110) == _covered(found, 1, 180, 240) == 1
+    assert _covered(found, 3, 20, 100) == _covered(found, 4, 0, 80) == 1
+
+
 def test_byte_bpe_round_trip(docs):
     bpe = byte_bpe.ByteBpe(*(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{end}") for end in ("json", "tiktoken")))
     texts = ["", "it's  déjà vu 12½\n\n x_y <|endoftext|>", " 　日本 👩‍🚀"]
