@@ -148,7 +148,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     near = rows.select("row", "text_key", F.inline("near"))
     together = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("near_texts"))
     candidates = together.where(F.col("near_texts") >= LEAST_TEXTS)
-    corpus = docs.select("text").mapInArrow(_term_texts, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    corpus = docs.select("text").distinct().mapInArrow(_term_texts, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
     share = F.col("near_texts") / F.col("texts")
     disclosing = candidates.join(corpus, "term").where(share >= GENERALISE).select("entity", "term", F.when(share >= REMOVE, "remove").otherwise("general").alias("kind"))
     named = F.concat_ws(":", "kind", "start", "end")

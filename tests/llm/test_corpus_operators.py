@@ -173,6 +173,13 @@ def test_a_term_only_near_an_entity_discloses_it(spark):
     assert all(any(s.startswith("remove:") for s in found[i].spans) and len(found[i].base) == 1 for i in range(5)) and found[9].spans == []
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    rows = [(i, f"{' '.join(_words(i, 20))} nightowl me@x.example.com {' '.join(_words(50 + i, 20))}") for i in range(5)]  # made up
+    rows += [(10 + i, rows[0][1]) for i in range(40)]
+    found = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 45 and all(any(s.startswith("remove:") for s in r.spans) for r in found)
+
+
 def test_urls_follow_redirects_unless_allowed(spark):
     pages = [(1, "http://a.example.net/x", None), (2, "https://b.example.com/en/1?utm_source=q", None), (3, "http://c.example.org/fr/2", None), (4, "http://d.example.com/q", '<link rel="canonical" href="http://c.example.org/fr/2">'), (5, None, None), (6, "no url", None)]
     redirects = spark.createDataFrame([("http://b.example.com/en/1", "http://a.example.net/x/")], "source string, target string")
