@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,6 +97,14 @@ def _entity(kind: str, value: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{kind}:{value}".encode(), digest_size=8).digest(), "little") & _MASK
 
 
+def _outside(spans: list[tuple[str, int, int]], words: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The words that no value overlaps; values are sorted by start."""
+    starts, reach = [a for _, a, _ in spans], [0]
+    for _, _, b in spans:
+        reach.append(max(reach[-1], b))
+    return [(c, d) for c, d in words if reach[bisect_left(starts, d)] <= c]
+
+
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every row its id, a checksum of the text, the values found and the words near them."""
     near_type = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -105,12 +114,11 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text or ""
             own = base_spans(text)
             spans.append([f"{k}:{a}:{b}" for k, a, b in own])
-            inside = [(a, b) for _, a, b in own]
             around = {}
             for kind, a, b in own:
                 entity = _entity(kind, text[a:b])
-                for c, d in _near_words(text, a, b):
-                    if not any(c < y and x < d for x, y in inside[:64]) and not text[c:d].isdigit():
+                for c, d in _outside(own, _near_words(text, a, b)):
+                    if not text[c:d].isdigit():
                         around[entity, c, d] = text[c:d]
             terms += around.values()
             near.append(list(around))

@@ -180,6 +180,12 @@ def test_copies_do_not_hide_a_disclosing_term(spark):
     assert len(found) == 45 and all(any(s.startswith("remove:") for s in r.spans) for r in found)
 
 
+def test_parts_of_addresses_in_long_lists_are_no_terms(spark):
+    rows = [(i, f"{_words(i, 1)[0]} " + " ".join(f"name{k}@host{k}.example.com" for k in range(100))) for i in range(4)]  # made up
+    found = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(len(r.base) == 100 and r.spans == r.base for r in found)
+
+
 def test_urls_follow_redirects_unless_allowed(spark):
     pages = [(1, "http://a.example.net/x", None), (2, "https://b.example.com/en/1?utm_source=q", None), (3, "http://c.example.org/fr/2", None), (4, "http://d.example.com/q", '<link rel="canonical" href="http://c.example.org/fr/2">'), (5, None, None), (6, "no url", None)]
     redirects = spark.createDataFrame([("http://b.example.com/en/1", "http://a.example.net/x/")], "source string, target string")
