@@ -5,8 +5,8 @@ numbers.  Each value found is a protected entity.  A term that stands near an
 entity in several texts, and in few texts without it, discloses the entity even
 when the value itself is masked.  How strongly follows from the whole corpus: the
 share of the term's texts in which it stands near the entity is the probability
-that the term reveals it.  From one threshold on such a term is to be
-generalised, from a higher one on removed.
+that the term reveals it.  From one threshold on such a term is
+generalised, from a higher one on removed, wherever it stands in the corpus.
 """
 
 from __future__ import annotations
@@ -105,30 +105,19 @@ def _outside(spans: list[tuple[str, int, int]], words: list[tuple[int, int]]) ->
     return [(c, d) for c, d in words if reach[bisect_left(starts, d)] <= c]
 
 
-def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every row its id, a checksum of the text, the values found and the words near them."""
-    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every entity of a text with the terms near it."""
     for batch in parts(batches, "text"):
-        spans, keys, near, terms = [], [], [], []
-        for text in batch.column("text").to_pylist():
-            text = text or ""
-            own = base_spans(text)
-            spans.append([f"{k}:{a}:{b}" for k, a, b in own])
-            around = {}
+        keys, entities, terms = [], [], []
+        for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            own = base_spans(text or "")
             for kind, a, b in own:
-                entity = _entity(kind, text[a:b])
-                for c, d in _outside(own, _near_words(text, a, b)):
-                    if not text[c:d].isdigit():
-                        around[entity, c, d] = text[c:d]
-            terms += around.values()
-            near.append(list(around))
-            keys.append(int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little") & _MASK if own else None)
-        hashes = iter(_term_hashes(terms).tolist())
-        near = [[{"entity": e, "term": next(hashes), "start": a, "end": b} for e, a, b in own] for own in near]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(keys, pa.int64()), pa.array(spans, pa.list_(pa.string())), pa.array(near, near_type)],
-            names=["doc_id", "text_key", "base", "near"],
-        )
+                words = [text[c:d] for c, d in _outside(own, _near_words(text, a, b)) if not text[c:d].isdigit()]
+                terms += words
+                keys += [key] * len(words)
+                entities += [_entity(kind, text[a:b])] * len(words)
+        columns = [pa.array(keys, pa.int64()), pa.array(entities, pa.int64()), pa.array(_term_hashes(terms))]
+        yield pa.RecordBatch.from_arrays(columns, names=["text_key", "entity", "term"])
 
 
 def _term_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,36 +129,80 @@ def _term_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(texts, pa.int64())], names=["term", "texts"])
 
 
+def _text_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of every text."""
+    for batch in parts(batches, "text"):
+        words, first = hashed_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
+        own = [np.unique(words[a:b]) for a, b in zip(first, first[1:], strict=False)]
+        keys = np.repeat(batch.column("text_key").to_numpy(zero_copy_only=False), [len(w) for w in own])
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(own).view(np.int64))], names=["text_key", "term"])
+
+
+def _all_spans(text: str, general: list[int], remove: list[int]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    """The values of a text, and the values with all places of its disclosing terms."""
+    base = base_spans(text)
+    if not general and not remove:
+        return base, base
+    kinds = dict.fromkeys(general, "general") | dict.fromkeys(remove, "remove")
+    words = [(a, b) for a, b in _outside(base, [m.span() for m in _WORD.finditer(text)]) if not text[a:b].isdigit()]
+    hashes = _term_hashes([text[a:b] for a, b in words]).tolist()
+    added = [(kinds[h], a, b) for h, (a, b) in zip(hashes, words, strict=True) if h in kinds]
+    return base, sorted(base + added, key=lambda s: s[1])
+
+
+def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    out, end = [], 0
+    for kind, a, b in spans:
+        if a >= end:
+            out += [text[end:a], {"remove": "", "general": "[term]"}.get(kind, f"[{kind}]")]
+        end = max(end, b)
+    return "".join([*out, text[end:]])
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in parts(batches, "text"):
+        found = [_all_spans(t or "", g or [], r or []) for t, g, r in zip(*(batch.column(c).to_pylist() for c in ("text", "general", "remove")), strict=True)]
+        named = [pa.array([[f"{k}:{a}:{b}" for k, a, b in f[i]] for f in found], pa.list_(pa.string())) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *named], names=["doc_id", "base", "spans"])
+
+
+def _masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in parts(batches, "text"):
+        rows = zip(*(batch.column(c).to_pylist() for c in ("text", "general", "remove")), strict=True)
+        texts = [None if t is None else _masked(t, _all_spans(t, g or [], r or [])[1]) for t, g, r in rows]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+
+def _with_terms(docs: DataFrame) -> DataFrame:
+    """Every document with the disclosing terms in its text: those to generalise and those to remove."""
+    ship_package(docs.sparkSession)
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    near = docs.select("text_key", "text").mapInArrow(_near, "text_key long, entity long, term long").distinct()
+    candidates = saved(near.groupBy("entity", "term").agg(F.count("*").alias("near_texts")).where(F.col("near_texts") >= LEAST_TEXTS))
+    corpus = docs.select("text").distinct().mapInArrow(_term_texts, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    strongest = candidates.groupBy("term").agg(F.max("near_texts").alias("near_texts"))
+    share = F.col("near_texts") / F.col("texts")
+    disclosing = saved(strongest.join(corpus, "term").where(share >= GENERALISE).select("term", (share >= REMOVE).alias("gone")))
+    held = docs.select("text_key", "text").mapInArrow(_text_terms, "text_key long, term long").join(disclosing, "term")
+    lists = [F.collect_set(F.when(F.col("gone") == gone, F.col("term"))).alias(name) for name, gone in (("general", False), ("remove", True))]
+    return docs.join(saved(held.groupBy("text_key").agg(*lists)), "text_key", "left").select("doc_id", "text", "general", "remove")
+
+
 def private_spans(docs: DataFrame) -> DataFrame:
     """Find personal data in every whole text; one row out for each row in.
 
     ``docs`` has ``doc_id`` and ``text``.  The result has ``doc_id``, ``base`` (spans of the four kinds
     as ``kind:start:end``, in characters) and ``spans``, which adds ``general`` and ``remove``
-    for disclosing terms near the entity they disclose.  Copies of a text count as
-    one text near an entity, so that mere copying makes no term disclosing.  Null
+    for every place of a disclosing term, also in texts without the entity.  Copies of a text count as
+    one text, so that mere copying changes no term's share.  Null
     and empty texts have no spans.  Rows may repeat, ids too.
     """
-    ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text_key long, base array<string>, near array<struct<entity:long,term:long,start:long,end:long>>"
-    rows = saved(docs.mapInArrow(_found, schema)).withColumn("row", F.monotonically_increasing_id())
-    near = rows.select("row", "text_key", F.inline("near"))
-    together = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("near_texts"))
-    candidates = together.where(F.col("near_texts") >= LEAST_TEXTS)
-    corpus = docs.select("text").distinct().mapInArrow(_term_texts, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
-    share = F.col("near_texts") / F.col("texts")
-    disclosing = candidates.join(corpus, "term").where(share >= GENERALISE).select("entity", "term", F.when(share >= REMOVE, "remove").otherwise("general").alias("kind"))
-    named = F.concat_ws(":", "kind", "start", "end")
-    added = near.join(disclosing, ["entity", "term"]).groupBy("row").agg(F.collect_set(named).alias("added"))
-    place = F.transform(
-        F.concat("base", F.coalesce("added", F.array().cast("array<string>"))),
-        lambda s: F.struct(
-            F.split_part(s, F.lit(":"), F.lit(2)).cast("long").alias("start"),
-            F.array_position(F.array(*[F.lit(k) for k in (*KINDS, "general", "remove")]), F.split_part(s, F.lit(":"), F.lit(1))).alias("kind"),
-            s.alias("span"),
-        ),
-    )
-    return rows.join(added, "row", "left").select("doc_id", "base", F.transform(F.array_sort(place), lambda s: s["span"]).alias("spans"))
+    return _with_terms(docs).mapInArrow(_spans, f"doc_id {dict(docs.dtypes)['doc_id']}, base array<string>, spans array<string>")
+
+
+def masked_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of every row, with values replaced by their kind and disclosing terms by ``[term]`` or nothing."""
+    return _with_terms(docs).mapInArrow(_masks, f"doc_id {dict(docs.dtypes)['doc_id']}, text string")
 
 
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:

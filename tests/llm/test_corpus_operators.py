@@ -180,6 +180,16 @@ def test_copies_do_not_hide_a_disclosing_term(spark):
     assert len(found) == 45 and all(any(s.startswith("remove:") for s in r.spans) for r in found)
 
 
+def test_disclosing_terms_are_found_and_masked_everywhere(spark):
+    rows = [(i, f"{' '.join(_words(i, 20))} nightowl me@x.example.com {' '.join(_words(50 + i, 20))} Nightowl") for i in range(5)]  # made up
+    rows += [(9, "here nightowl wrote")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in private_data.private_spans(docs).collect()}
+    assert "remove:5:13" in found[9] and all(f"remove:{len(t) - 8}:{len(t)}" in found[i] for i, t in rows[:5])
+    masked = {r.doc_id: r.text for r in private_data.masked_texts(docs).collect()}
+    assert masked[9] == "here  wrote" and all("owl" not in t.lower() and "[email]" in t for t in masked.values() if t != masked[9])
+
+
 def test_parts_of_addresses_in_long_lists_are_no_terms(spark):
     rows = [(i, f"{_words(i, 1)[0]} " + " ".join(f"name{k}@host{k}.example.com" for k in range(100))) for i in range(4)]  # made up
     found = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
