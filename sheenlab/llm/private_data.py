@@ -31,6 +31,8 @@ NEAR_WORDS = 5
 #: Texts in which a term must stand near an entity before its share means anything.
 LEAST_TEXTS = 3
 GENERALISE, REMOVE = 0.5, 0.8
+#: Size of the filter that holds wanted terms.
+FILTER_BITS = 1 << 20
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -120,22 +122,23 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["text_key", "entity", "term"])
 
 
-def _term_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each part every term occurs."""
-    for batch in parts(batches, "text"):
-        words, first = hashed_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
-        own = [np.unique(words[a:b]) for a, b in zip(first, first[1:], strict=False)]
-        terms, texts = np.unique(np.concatenate(own) if own else words, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(texts, pa.int64())], names=["term", "texts"])
+def _text_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct terms of every text that may be wanted; a filter of fixed size keeps most others back."""
+    places = wanted.select((F.col("term").bitwiseAND(F.lit(FILTER_BITS - 1))).alias("bit")).distinct().toArrow()["bit"].to_numpy()
+    bits = np.zeros(FILTER_BITS, dtype=bool)
+    bits[places] = True
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, "text"):
+            words, first = hashed_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
+            at = np.flatnonzero(sent.value[(words & np.uint64(FILTER_BITS - 1)).astype(np.int64)])
+            words, first = words[at], np.searchsorted(at, first)
+            own = [np.unique(words[a:b]) for a, b in zip(first, first[1:], strict=False)]
+            keys = np.repeat(batch.column("text_key").to_numpy(zero_copy_only=False), [len(w) for w in own])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(own).view(np.int64))], names=["text_key", "term"])
 
-def _text_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct terms of every text."""
-    for batch in parts(batches, "text"):
-        words, first = hashed_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
-        own = [np.unique(words[a:b]) for a, b in zip(first, first[1:], strict=False)]
-        keys = np.repeat(batch.column("text_key").to_numpy(zero_copy_only=False), [len(w) for w in own])
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(own).view(np.int64))], names=["text_key", "term"])
+    return docs.select("text_key", "text").mapInArrow(work, "text_key long, term long")
 
 
 def _all_spans(text: str, general: list[int], remove: list[int]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -178,12 +181,12 @@ def _with_terms(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     near = docs.select("text_key", "text").mapInArrow(_near, "text_key long, entity long, term long").distinct()
-    candidates = saved(near.groupBy("entity", "term").agg(F.count("*").alias("near_texts")).where(F.col("near_texts") >= LEAST_TEXTS))
-    corpus = docs.select("text").distinct().mapInArrow(_term_texts, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
-    strongest = candidates.groupBy("term").agg(F.max("near_texts").alias("near_texts"))
+    candidates = near.groupBy("entity", "term").agg(F.count("*").alias("near_texts")).where(F.col("near_texts") >= LEAST_TEXTS)
+    strongest = saved(candidates.groupBy("term").agg(F.max("near_texts").alias("near_texts")))
+    corpus = _text_terms(docs, strongest).distinct().groupBy("term").agg(F.count("*").alias("texts"))
     share = F.col("near_texts") / F.col("texts")
     disclosing = saved(strongest.join(corpus, "term").where(share >= GENERALISE).select("term", (share >= REMOVE).alias("gone")))
-    held = docs.select("text_key", "text").mapInArrow(_text_terms, "text_key long, term long").join(disclosing, "term")
+    held = _text_terms(docs, disclosing).join(disclosing, "term")
     lists = [F.collect_set(F.when(F.col("gone") == gone, F.col("term"))).alias(name) for name, gone in (("general", False), ("remove", True))]
     return docs.join(saved(held.groupBy("text_key").agg(*lists)), "text_key", "left").select("doc_id", "text", "general", "remove")
 
