@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sheenlab.session import ensure_checkpoint_dir
 
 #: Tasks work on texts of about so many bytes at a time.
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,6 +25,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
+    """Add each row's place in the given order, counted from 0 over the whole table.
+
+    Rows are sorted into ranges, and the ranges' row counts, one for each partition,
+    give every range its first place, so no task sees more than one range.
+    """
+    placed = saved(rows.orderBy(*order)).withColumn(name, F.monotonically_increasing_id())
+    part = F.shiftright(name, 33)
+    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first = placed.groupBy(part.alias("part")).count().select("part", before.alias("before"))  # one row a partition
+    return placed.join(F.broadcast(first), part == F.col("part")).withColumn(name, F.col("before") + F.col(name).bitwiseAND((1 << 33) - 1)).drop("part", "before")
+
+
 def parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that the texts of one part hold about PART_BYTES; a longer text is a part of its own."""
     for batch in batches:
