@@ -87,8 +87,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 7) -> ByteNetwork:
     """Fit the network to labelled texts with Adam on the cross-entropy of single windows."""
     languages = sorted(set(labels))
-    if not languages:
-        raise ValueError("no labelled text to learn from")
+    if not languages:  # nothing to learn from: no text's language can be told
+        return ByteNetwork([], [], *[np.zeros(0, dtype=np.float32)] * 3)
     windows, owner = text_windows(*text_bytes(pa.array(texts, pa.string())))
     target = np.searchsorted(languages, labels)[owner]
     random = np.random.default_rng(seed)
@@ -152,11 +152,13 @@ def training_sample(labelled: DataFrame, order: Column, texts_per_language: int)
 def identified(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (its probability, 0 to 1) to every row.
 
-    Null texts and texts without a letter are ``und`` with score 0.  Input columns
-    of those names are replaced.
+    Null texts and texts without a letter are ``und`` with score 0, and so is every text
+    for a network that knows no language.  Input columns of those names are replaced.
     """
     ship_package(docs.sparkSession)
     kept = docs.select(*[f"`{c}`" for c in docs.columns if c.lower() not in ("lang_pred", "score")])
+    if not network.languages:
+        return kept.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     schema = T.StructType([*kept.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     names = np.array([*network.languages, UNDETERMINED], dtype=object)
 

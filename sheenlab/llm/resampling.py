@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheenlab.llm.common import numbered, parts, table
+from sheenlab.llm.common import numbered, parts, saved, table
 from sheenlab.llm.words import ALPHANUMERIC, hashed_words, text_bytes, windows
 from sheenlab.shipping import ship_package
 
@@ -134,7 +134,7 @@ def scored(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: int
             )
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    weighed = rows.mapInArrow(weigh, f"doc_id {dict(docs.dtypes)['doc_id']}, text_key long, n_features long, weight long")
+    weighed = saved(rows.mapInArrow(weigh, f"doc_id {dict(docs.dtypes)['doc_id']}, text_key long, n_features long, weight long"))  # sorting reads it twice
     chance = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((chance.cast("double") + 0.5) / 4294967296)))
     able = F.col("n_features") >= 2 * min_words - 1  # n words have n - 1 neighbours
