@@ -39,9 +39,11 @@ def numbered(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
 
 
 def parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that the texts of one part hold about PART_BYTES; a longer text is a part of its own."""
+    """Cut batches between rows so that the texts (or lists of hashes) of one part hold about PART_BYTES; a longer one is a part of its own."""
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
+        size = pc.fill_null(length, 0).to_numpy(zero_copy_only=False)
         start = held = 0
         for i, n in enumerate(size):
             if held and held + n > PART_BYTES:
