@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sheenlab.session import ensure_checkpoint_dir
 
-#: Tasks work on texts of about so many bytes at a time.
-PART_BYTES = 1 << 20
+#: Tasks work on texts of about so many bytes at a time, or on fewer where they make much of each byte.
+PART_BYTES, SMALL_PART_BYTES = 4 << 20, 1 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,15 +38,15 @@ def numbered(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
     return placed.join(F.broadcast(first), part == F.col("part")).withColumn(name, F.col("before") + F.col(name).bitwiseAND((1 << 33) - 1)).drop("part", "before")
 
 
-def parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that the texts (or lists of hashes) of one part hold about PART_BYTES; a longer one is a part of its own."""
+def parts(batches: Iterator[pa.RecordBatch], column: str, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows so that the texts (or lists of hashes) of one part hold about ``part_bytes``; a longer one is a part of its own."""
     for batch in batches:
         values = batch.column(column)
         length = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
         size = pc.fill_null(length, 0).to_numpy(zero_copy_only=False)
         start = held = 0
         for i, n in enumerate(size):
-            if held and held + n > PART_BYTES:
+            if held and held + n > part_bytes:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += int(n)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheenlab.llm.common import numbered, parts, saved, table
+from sheenlab.llm.common import SMALL_PART_BYTES, numbered, parts, saved, table
 from sheenlab.llm.words import ALPHANUMERIC, hashed_words, text_bytes, windows
 from sheenlab.shipping import ship_package
 
@@ -89,7 +89,7 @@ def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, dtype=np.int64)
-        for batch in parts(batches, "text"):
+        for batch in parts(batches, "text", SMALL_PART_BYTES):
             total += np.bincount(word_features(*text_bytes(batch.column("text")), buckets)[0], minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
@@ -123,7 +123,7 @@ def scored(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: int
     gains = bucket_gains(bucket_counts(docs, buckets), bucket_counts(target, buckets))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, "text"):
+        for batch in parts(batches, "text", SMALL_PART_BYTES):
             bucket, text = word_features(*text_bytes(batch.column("text")), buckets)
             count = np.bincount(text, minlength=batch.num_rows)
             total = np.zeros(batch.num_rows, dtype=np.int64)
