@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheenlab.llm.common import saved, table
+from sheenlab.llm.common import numbered, saved, table
 from sheenlab.llm.vectors import held_once, matrix, usable
 from sheenlab.shipping import ship_package
 
@@ -26,8 +26,10 @@ SAMPLE_VECTORS = 10_000
 SAMPLE_QUERIES = 500
 #: The most centroids of one half, so that a table of all cells stays below a megabyte.
 MOST_CENTROIDS = 256
-#: Cells are packed into units of about so many vectors, and larger cells are cut.
-UNIT = 1024
+#: So many queries are searched for together; those of near cells share a block and so most of what they visit.
+QUERIES = 4096
+#: Each block's vectors are dealt to so many tasks, and pass by in chunks of so many.
+SLICES, CHUNK = 16, 1024
 
 
 @dataclass
@@ -106,21 +108,54 @@ def learn_index(sample: np.ndarray, vectors: int, neighbours: int, recall: float
     return index
 
 
-def _units(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first unit of each cell and over how many units it is dealt; neighbouring small cells share one."""
-    parts = np.maximum(1, -(-sizes // UNIT))
-    first, unit, held = np.zeros(len(sizes), dtype=np.int64), 0, 0
-    for cell, size in enumerate(sizes.tolist()):
-        if held and held + size > UNIT:
-            unit, held = unit + 1, 0
-        first[cell] = unit
-        held += size
-        if parts[cell] > 1:
-            unit, held = unit + int(parts[cell]), 0
-    return first, parts
-
-
-def nearest(vectors: DataFrame, asks: Column, neighbours: int = 20, recall: float = 0.95) -> DataFrame:
+class _Search:
+    """A block of queries that vectors pass by; keeps the ``keep`` best nodes of each query."""
+
+    def __init__(self, keep: int, width: int):
+        self.keep, self.width, self.asked, self.queries = keep, width, [], None
+        self.of, self.node, self.score = (np.empty(0, dtype=t) for t in (np.int64, np.int64, np.float64))
+
+    def meet(self, rows: pa.RecordBatch) -> None:
+        """Queries come before vectors."""
+        asks = rows.column("query").is_valid()
+        if (asked := rows.filter(asks)).num_rows:
+            self.asked.append(asked)
+        rows = rows.slice(asked.num_rows)
+        for begin in range(0, rows.num_rows, CHUNK):
+            self._score(rows.slice(begin, CHUNK))
+
+    def _score(self, rows: pa.RecordBatch) -> None:
+        if self.queries is None:
+            asked = pa.Table.from_batches(self.asked)
+            self.queries, self.grid = asked["query"].to_numpy(), matrix(asked["embedding"], self.width)
+            self.visits = np.stack([np.frombuffer(v.as_buffer(), dtype=np.uint8) for v in asked["visits"]])
+            self.top = np.full((len(self.queries), self.keep), -np.inf)
+        cell, node = rows.column("cell").to_numpy(), rows.column("node").to_numpy()
+        visited = (self.visits[:, cell >> 3] << (cell & 7).astype(np.uint8)) & 128
+        scores = np.where(visited > 0, self.grid @ matrix(rows.column("embedding"), self.width).T, -np.inf)
+        self.top = np.partition(np.concatenate([self.top, scores], axis=1), -self.keep, axis=1)[:, -self.keep :]
+        bar = self.top[:, 0]
+        of, at = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
+        still = self.score >= bar[self.of]
+        self.of = np.concatenate([self.of[still], of])
+        self.node = np.concatenate([self.node[still], node[at]])
+        self.score = np.concatenate([self.score[still], scores[of, at]])
+        if len(self.of) > 4 * self.top.size:  # very many ties
+            self._trim()
+
+    def _trim(self) -> None:
+        order = np.lexsort((self.node, -self.score, self.of))
+        of = self.of[order]
+        order = order[np.arange(len(of)) - np.searchsorted(of, of) < self.keep]
+        self.of, self.node, self.score = self.of[order], self.node[order], self.score[order]
+
+    def best(self) -> pa.RecordBatch:
+        self._trim()
+        query = self.queries[self.of] if self.queries is not None else self.of
+        return pa.RecordBatch.from_arrays([pa.array(query), pa.array(self.node), pa.array(self.score)], names=["query_id", "node", "score"])
+
+
+def nearest(vectors: DataFrame, asks: Column, neighbours: int = 20, recall: float = 0.97) -> DataFrame:
     """The ``neighbours`` rows with the largest inner products for each row of ``vectors`` that ``asks``.
 
     ``vectors`` has ``vec_id`` (a whole number that names the row) and ``embedding``.  The
@@ -146,74 +181,59 @@ def nearest(vectors: DataFrame, asks: Column, neighbours: int = 20, recall: floa
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(index.cells(matrix(batch.column("embedding"), width)))], names=["embedding", "ids", "cell"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(index.cells(matrix(batch.column("embedding"), width)))], names=["embedding", "node", "cell"])
 
-    placed = saved(nodes.mapInArrow(place, f"embedding {kind}, ids array<bigint>, cell long"))
+    placed = saved(nodes.select("embedding", F.col("ids")[0].alias("node")).mapInArrow(place, f"embedding {kind}, node long, cell long"))
     sizes = placed.groupBy("cell").count().toArrow()  # one row a cell, MOST_CENTROIDS squared at most
     index.sizes = np.zeros(len(index.halves[0]) * len(index.halves[1]), dtype=np.int64)
     index.sizes[sizes["cell"].to_numpy()] = sizes["count"].to_numpy()
-    first, parts = _units(index.sizes)
     wanted = max(index.share * count, neighbours + 1)
-    sent = spark.sparkContext.broadcast((index, first, parts))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, first, parts = sent.value
-        for batch in batches:
-            cell = batch.column("cell").to_numpy()
-            turn = np.arange(len(cell)) % parts[cell]
-            yield pa.RecordBatch.from_arrays([pa.array(first[cell] + turn), *batch.columns[:2]], names=["unit", "embedding", "ids"])
+    sent = spark.sparkContext.broadcast(index)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, first, parts = sent.value
         for batch in batches:
-            for row, query in enumerate(matrix(batch.column("embedding"), width) if batch.num_rows else ()):
-                cells = np.fromiter(index.visits(query, wanted), dtype=np.int64)
-                units = np.unique(np.concatenate([first[cells], *(first[c] + np.arange(parts[c]) for c in cells[parts[cells] > 1])]))
-                of = np.full(len(units), row)
-                yield pa.RecordBatch.from_arrays([pa.array(units), batch.column("embedding").take(of), batch.column("vec_id").take(of)], names=["unit", "embedding", "query"])
-
-    entries = placed.mapInArrow(deal, f"unit long, embedding {kind}, ids array<bigint>").withColumn("query", F.lit(None).cast("long"))
-    queries = rows.where("asks").select("vec_id", "embedding").mapInArrow(ask, f"unit long, embedding {kind}, query long")
-    both = entries.unionByName(queries, allowMissingColumns=True)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come by unit, its vectors before the queries, which pass by in batches."""
-        unit, held, grid = None, [], None
+            visits = []
+            for query in matrix(batch.column("embedding"), width) if batch.num_rows else ():
+                cells = np.zeros(len(sent.value.sizes), dtype=bool)
+                cells[np.fromiter(sent.value.visits(query, wanted), dtype=np.int64)] = True
+                visits.append(np.packbits(cells).tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.binary())], names=["embedding", "query", "block", "visits"])
+
+    def visited(queries: pa.Table) -> pa.Table:
+        both = np.bitwise_or.reduce([np.frombuffer(v.as_buffer(), dtype=np.uint8) for v in queries["visits"]])
+        cells = np.flatnonzero(np.unpackbits(both)).astype(np.int64)
+        return pa.table({"block": np.full(len(cells), queries["block"][0].as_py()), "cell": cells})
+
+    asked = rows.where("asks").select("embedding", F.col("vec_id").alias("node")).distinct().mapInArrow(place, f"embedding {kind}, node long, cell long")
+    blocks = numbered(asked, F.col("cell"), F.col("node")).select("embedding", F.col("node").alias("query"), F.floor(F.col("place") / QUERIES).alias("block"))
+    queries = saved(blocks.mapInArrow(ask, f"embedding {kind}, query long, block long, visits binary"))
+    cells = queries.select("block", "visits").groupBy("block").applyInArrow(visited, "block long, cell long")
+    vectors_met = placed.join(cells, "cell").withColumn("slice", F.pmod(F.xxhash64("node"), F.lit(SLICES)))
+    queries_met = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)).cast("array<bigint>")))
+    met = vectors_met.unionByName(queries_met, allowMissingColumns=True)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by block and slice."""
+        now, key = None, None
         for batch in batches:
-            units, query = batch.column("unit").to_numpy(), batch.column("query")
-            edges = np.flatnonzero(np.diff(units, prepend=-1, append=-1))
+            keys = batch.column("block").to_numpy() * SLICES + batch.column("slice").to_numpy()
+            edges = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
             for begin, end in zip(edges, edges[1:], strict=False):
-                if units[begin] != unit:
-                    unit, held, grid = units[begin], [], None
-                part = batch.slice(begin, end - begin)
-                asked = part.filter(query.slice(begin, end - begin).is_valid())
-                if asked.num_rows < part.num_rows:
-                    held.append(part.slice(0, part.num_rows - asked.num_rows))
-                if asked.num_rows:
-                    if grid is None:
-                        entries = pa.Table.from_batches(held)
-                        grid, ids = matrix(entries["embedding"], width), entries["ids"].to_pylist()
-                    yield _best(matrix(asked.column("embedding"), width) @ grid.T, asked.column("query").to_pylist(), ids, neighbours)
-
-    dealt = both.repartition("unit").sortWithinPartitions("unit", F.col("query").isNotNull())
-    found = dealt.mapInArrow(rank, "query_id long, vec_id long, score double")
-    place_ = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", place_).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
-
-
-def _best(scores: np.ndarray, queries: list[int], ids: list[list[int]], neighbours: int) -> pa.RecordBatch:
-    """The best rows of one unit for each query, by score, then id."""
-    least = np.array([i[0] for i in ids])
-    out: list[tuple[int, int, float]] = []
-    for query, row in zip(queries, scores, strict=True):
-        enough = min(len(row), neighbours + 1)  # the query's own row may be among them
-        bar = np.partition(row, len(row) - enough)[len(row) - enough]
-        top = np.flatnonzero(row >= bar)
-        top = top[np.lexsort((least[top], -row[top]))][:enough]
-        own = sorted((-row[t], i) for t in top.tolist() for i in ids[t] if i != query)
-        out.extend((query, i, -s) for s, i in own[:neighbours])
-    query, vec, score = zip(*out, strict=True) if out else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(vec, pa.int64()), pa.array(score, pa.float64())], names=["query_id", "vec_id", "score"])
+                if keys[begin] != key:
+                    if now:
+                        yield now.best()
+                    now, key = _Search(neighbours + 1, width), keys[begin]
+                now.meet(batch.slice(begin, end - begin))
+        if now:
+            yield now.best()
+
+    dealt = met.repartition("block", "slice").sortWithinPartitions("block", "slice", F.col("query").isNull())
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
+    found = dealt.mapInArrow(search, "query_id long, node long, score double").withColumn("nth", F.row_number().over(by_score)).where(F.col("nth") <= neighbours + 1)
+    copies = found.join(nodes.select(F.col("ids")[0].alias("node"), "ids"), "node").select("query_id", F.explode("ids").alias("vec_id"), "score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = copies.where("vec_id != query_id").withColumn("rank", rank).where(F.col("rank") <= neighbours)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
