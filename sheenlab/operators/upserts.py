@@ -14,30 +14,48 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheenlab.operators.catalog import latest_versions
-from sheenlab.sources.tables import overwrite_table
+from sheenlab.sources.tables import overwrite_table, path_exists
 
 UPSERT_BATCH = "upsert_batch"
+#: The batch that holds what ``compact`` merged; streams number theirs, so none can replace it.
+COMPACTED = "compacted"
+
+
+def write_keyed(batch: DataFrame, path: str, batch_id: int | str, best_per_key: Callable[[DataFrame], DataFrame]) -> None:
+    """Write a batch's best row per key; the same ``batch_id`` again replaces the rows it brought before."""
+    best = best_per_key(batch).select(*batch.columns)
+    overwrite_table(best.withColumn(UPSERT_BATCH, F.lit(batch_id)), path, partition_by=[UPSERT_BATCH], dynamic_partitions=True)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType | str, best_per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current rows of a keyed table, none before its first batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return best_per_key(rows.select(*[c for c in rows.columns if c != UPSERT_BATCH]))
 
 
 def upsert(
     spark: SparkSession, batch: DataFrame, path: str, batch_id: int | str, best_per_key: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Merge ``batch`` into the keyed table at ``path`` and return the whole table.
+    """Merge ``batch`` into the keyed table at ``path`` and return the whole table."""
+    write_keyed(batch, path, batch_id, best_per_key)
+    return read_keyed(spark, path, batch.schema, best_per_key)
 
-    ``batch_id`` names the batch: the same id again replaces the rows it brought before.
-    """
-    best = best_per_key(batch).select(*batch.columns)
-    tagged = best.withColumn(UPSERT_BATCH, F.lit(batch_id))
-    overwrite_table(tagged, path, partition_by=[UPSERT_BATCH], dynamic_partitions=True)
-    return best_per_key(spark.read.schema(batch.schema).parquet(path).select(*batch.columns))
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for what a file or folder holds now, from its files' names, sizes and times, which are listed but not read."""
+    files = spark.read.format("binaryFile").load(path).select(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime")).alias("file"))
+    found = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("file").cast("decimal(38,0)")).alias("sum")).first()
+    return f"{found['n']}-{int(found['sum'] or 0) % (1 << 64):016x}"
 
 
 def compact(spark: SparkSession, path: str, new_path: str, best_per_key: Callable[[DataFrame], DataFrame]) -> None:
-    """Write the current rows of a keyed table to a new folder, as its first batch."""
-    rows = spark.read.parquet(path).drop(UPSERT_BATCH)
-    upsert(spark, rows, new_path, 0, best_per_key)
+    """Write the current rows of a keyed table to a new folder, to which later batches may be added."""
+    write_keyed(spark.read.parquet(path).drop(UPSERT_BATCH), new_path, COMPACTED, best_per_key)
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, batch_id: int | str, key: str = "code") -> DataFrame:

@@ -13,7 +13,7 @@ from sheenlab.operators.catalog import (
     pair_counts,
     top_n_per_group,
 )
-from sheenlab.operators.upserts import upsert_latest
+from sheenlab.operators.upserts import input_version, upsert_latest
 from sheenlab.session import job_folder
 from sheenlab.sources.tables import overwrite_table, read_input, read_table
 
@@ -81,9 +81,12 @@ def copy_catalog_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_latest_by_barcode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the catalogue into a trusted table keyed by barcode, newest version winning; return the table."""
+    """Upsert the catalogue into a trusted table keyed by barcode, newest version winning; return the table.
+
+    A changed dump is a new batch and is merged with the earlier ones; the same dump again changes nothing.
+    """
     path = job_folder(spark, tables_dir, "catalog_latest_by_barcode") + "/trusted/catalog/beauty_catalog_current"
-    return upsert_latest(spark, _catalog(spark, tables_dir), path, "beauty_catalog", key="code")
+    return upsert_latest(spark, _catalog(spark, tables_dir), path, input_version(spark, f"{tables_dir.rstrip('/')}/beauty_catalog.parquet"), key="code")
 
 
 def catalog_category_brand_skew(spark: SparkSession, tables_dir: str) -> DataFrame:

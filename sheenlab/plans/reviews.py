@@ -90,11 +90,14 @@ def late_review_share(spark: SparkSession, tables_dir: str, max_delay_days: int
 
 
 def review_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert product_reviews into a trusted table keyed by review_id (latest loaded version wins); return it."""
-    from sheenlab.operators.upserts import upsert_reviews
+    """Upsert product_reviews into a trusted table keyed by review_id (latest loaded version wins); return it.
+
+    A changed export is a new batch and is merged with the earlier ones; the same export again changes nothing.
+    """
+    from sheenlab.operators.upserts import input_version, upsert_reviews
 
     path = job_folder(spark, tables_dir, "review_upsert_by_id") + "/trusted/retail/reviews_by_id"
-    return upsert_reviews(spark, _reviews(spark, tables_dir), path, "product_reviews")
+    return upsert_reviews(spark, _reviews(spark, tables_dir), path, input_version(spark, f"{tables_dir.rstrip('/')}/product_reviews.parquet"))
 
 
 def skincare_products(spark: SparkSession, tables_dir: str, category: str = CATEGORY) -> DataFrame:

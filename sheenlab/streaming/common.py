@@ -32,18 +32,17 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def write_unseen(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write the rows of a batch that are new by ``row_digest``, to the batch's own partitions.
 
-    Equal rows have the same ``load_day``, so only the batch's days are looked up in
-    what earlier batches wrote.  A row is kept however late it comes, and a replayed
+    Equal rows have the same ``load_day``, so only the folders of the batch's days are
+    opened, however many there are.  A row is kept however late it comes, and a replayed
     batch replaces what it wrote before.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     rows = batch.dropDuplicates([DIGEST_COLUMN])
-    if path_exists(spark, path):
-        days = [r[0] for r in batch.select(DAY_COLUMN).distinct().collect()]  # calendar days
-        written = spark.read.schema(f"{DIGEST_COLUMN} string, {DAY_COLUMN} string, {BATCH_COLUMN} bigint").parquet(path)
-        earlier = written.where((F.col(BATCH_COLUMN) < batch_id) & F.col(DAY_COLUMN).isin(days))
-        rows = rows.join(earlier, DIGEST_COLUMN, "left_anti")
+    days = [f"{path}/{DAY_COLUMN}={r[0]}" for r in batch.select(DAY_COLUMN).distinct().collect()]  # calendar days
+    if known := [day for day in days if path_exists(spark, day)]:
+        written = spark.read.option("basePath", path).schema(f"{DIGEST_COLUMN} string, {BATCH_COLUMN} bigint").parquet(*known)
+        rows = rows.join(written.where(F.col(BATCH_COLUMN) < batch_id), DIGEST_COLUMN, "left_anti")
     tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
-    overwrite_table(tagged, path, partition_by=[BATCH_COLUMN, DAY_COLUMN], dynamic_partitions=True)
+    overwrite_table(tagged, path, partition_by=[DAY_COLUMN, BATCH_COLUMN], dynamic_partitions=True)
     batch.unpersist()

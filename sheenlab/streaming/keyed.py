@@ -8,9 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheenlab.functions.extract import REVIEW_URL_KEYWORDS, url_has_any
 from sheenlab.operators.feeds import REVIEW_COLUMNS, explode_reviews, parse_pages
-from sheenlab.operators.upserts import UPSERT_BATCH, upsert
+from sheenlab.operators.upserts import read_keyed, write_keyed
 from sheenlab.streaming.common import run_available
 
+FEED_REVIEW_SCHEMA = (
+    "product_id string, review_id string, rating int, title string, text string, submission_time timestamp, nickname string, "
+    "helpful_yes bigint, helpful_no bigint, context string, _neg_time bigint, _neg_fetch bigint, position int"
+)
 _FEED_ORDER_COLUMNS = ("_neg_time", "_neg_fetch", "position")
 
 
@@ -31,7 +35,6 @@ def start_feed_reviews(feed_pages: DataFrame, table_path: str, checkpoint: str,
     id, then the smallest position, whatever order batches arrive in; read the
     table with :func:`feed_reviews_table`.
     """
-    spark = feed_pages.sparkSession
 
     def body(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_pages(batch).where("usable")
@@ -43,14 +46,14 @@ def start_feed_reviews(feed_pages: DataFrame, table_path: str, checkpoint: str,
             (-F.col("fetch_id")).alias("_neg_fetch"),
             "position",
         )
-        upsert(spark, keyed, table_path, batch_id, _best_feed_element)
+        write_keyed(keyed, table_path, batch_id, _best_feed_element)
 
     return run_available(feed_pages.writeStream.foreachBatch(body), checkpoint, available_now)
 
 
 def feed_reviews_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current distinct feed reviews."""
-    return _best_feed_element(spark.read.parquet(table_path).drop(UPSERT_BATCH)).select("product_id", *REVIEW_COLUMNS)
+    return read_keyed(spark, table_path, FEED_REVIEW_SCHEMA, _best_feed_element).select("product_id", *REVIEW_COLUMNS)
 
 
 def _first_seq(df: DataFrame) -> DataFrame:
@@ -66,14 +69,14 @@ def start_request_triage(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each review-related URL once with its smallest seq, adding newly seen URLs batch by batch."""
-    spark = requests.sparkSession
 
     def body(batch: DataFrame, batch_id: int) -> None:
         kept = _first_seq(batch.where(url_has_any("url", keywords)))
-        upsert(spark, kept, table_path, batch_id, _smallest_first_seq)
+        write_keyed(kept, table_path, batch_id, _smallest_first_seq)
 
     return run_available(requests.select("seq", "url").writeStream.foreachBatch(body), checkpoint, available_now)
 
 
 def triaged_urls(spark: SparkSession, table_path: str) -> DataFrame:
-    return _smallest_first_seq(spark.read.parquet(table_path))
+    """The review-related URLs seen so far, each with its first appearance."""
+    return read_keyed(spark, table_path, "url string, first_seq bigint", _smallest_first_seq)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheenlab.operators.upserts import upsert
+from sheenlab.operators.upserts import write_keyed
 from sheenlab.plans.zones import MANIFEST_SCHEMA, land_files
 from sheenlab.sources.landing import LandingFile, _relative
 from sheenlab.sources.tables import path_exists
@@ -69,7 +69,7 @@ def start_land_new_files(
         for r in known:
             if (r["dataset"], r["table_name"]) in clashing and r["path"] not in new_paths:
                 rows.append((r["dataset"], r["table_name"], r["path"], "name_clash", r["n_columns"], r["n_rows"]))
-        upsert(spark, spark.createDataFrame(rows, MANIFEST_SCHEMA), manifest_path, batch_id, _prefer_clash)
+        write_keyed(spark.createDataFrame(rows, MANIFEST_SCHEMA), manifest_path, batch_id, _prefer_clash)
 
     return run_available(new_file_stream(spark, root, files_per_batch).writeStream.foreachBatch(body), checkpoint, available_now)
 

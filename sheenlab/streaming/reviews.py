@@ -20,6 +20,12 @@ from sheenlab.streaming.common import (
     write_unseen,
 )
 
+REVIEW_SCHEMA = (
+    "review_id bigint, author_id string, rating int, is_recommended double, helpfulness double, total_feedback_count bigint, "
+    "total_neg_feedback_count bigint, total_pos_feedback_count bigint, submission_time timestamp, review_text string, review_title string, "
+    "skin_tone string, skin_type string, product_id string, brand_name string, shard string, loaded_at timestamp"
+)
+
 
 def clean_review_stream(reviews: DataFrame) -> DataFrame:
     """Drop all-missing rows and lower-case the text; adds what :func:`write_unseen` tells repeats by."""
@@ -36,7 +42,9 @@ def start_clean_reviews(reviews: DataFrame, trusted_path: str, checkpoint: str,
 
 def clean_reviews_table(spark: SparkSession, trusted_path: str) -> DataFrame:
     """The trusted reviews that :func:`start_clean_reviews` has written so far."""
-    return read_table(spark, trusted_path).drop(DIGEST_COLUMN, DAY_COLUMN, BATCH_COLUMN)
+    if not path_exists(spark, trusted_path):
+        return spark.createDataFrame([], REVIEW_SCHEMA)
+    return spark.read.schema(REVIEW_SCHEMA).parquet(trusted_path).drop(DAY_COLUMN, BATCH_COLUMN)
 
 
 def start_daily_counts(

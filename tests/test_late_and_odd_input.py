@@ -12,7 +12,7 @@ from sheenlab.functions.html_cards import page_cards
 from sheenlab.functions.time import loaded_late
 from sheenlab.operators.catalog import latest_versions
 from sheenlab.operators.feeds import parse_pages
-from sheenlab.operators.upserts import compact, upsert_latest
+from sheenlab.operators.upserts import compact, upsert_latest, write_keyed
 from sheenlab.plans.zones import review_csv_rows
 from sheenlab.sources.landing import raw_is_empty
 from sheenlab.streaming.common import write_unseen
@@ -95,3 +95,36 @@ def test_review_file_names_keep_spaces_and_signs(spark, tmp_path):
     (folder / "reviews new+1.csv").write_text("review_id,author_id,rating,submission_time,review_text,product_id\n1,a,5,,fine,P1\n")
     good, _ = review_csv_rows(spark, str(tmp_path))
     assert [r["path"] for r in good.collect()] == ["landing/retail/reviews new+1.csv"]
+
+
+def test_a_second_dump_is_merged_into_the_first(spark, tmp_path):
+    from sheenlab.plans.catalog import catalog_latest_by_barcode
+
+    columns = "code string, product_name string, brands string, categories string, labels string, quantity string, countries string, ingredients_text string, created_t timestamp, last_modified_t timestamp, completeness double"
+
+    def dump(*rows):
+        spark.createDataFrame([(c, n, *[None] * 6, None, dt.datetime(2024, 1, day), 0.5) for c, n, day in rows], columns).write.mode("overwrite").parquet(f"{tmp_path}/beauty_catalog.parquet")
+        return {r["code"]: r["product_name"] for r in catalog_latest_by_barcode(spark, str(tmp_path)).collect()}
+
+    assert dump(("A", "new", 9), ("B", "b", 1)) == {"A": "new", "B": "b"}
+    assert dump(("A", "older", 3), ("C", "c", 1)) == {"A": "new", "B": "b", "C": "c"}
+
+
+def test_a_new_stream_adds_to_a_compacted_table(spark, tmp_path):
+    from sheenlab.streaming.keyed import _smallest_first_seq, triaged_urls
+
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    assert triaged_urls(spark, old).count() == 0
+    for batch_id, rows in enumerate([[("u1", 1)], [("u2", 2)]]):
+        write_keyed(spark.createDataFrame(rows, "url string, first_seq bigint"), old, batch_id, _smallest_first_seq)
+    compact(spark, old, new, _smallest_first_seq)
+    write_keyed(spark.createDataFrame([("u3", 3)], "url string, first_seq bigint"), new, 0, _smallest_first_seq)
+    assert {r["url"] for r in triaged_urls(spark, new).collect()} == {"u1", "u2", "u3"}
+
+
+def test_tables_of_streams_without_a_match_are_empty(spark, tmp_path):
+    from sheenlab.streaming.keyed import _smallest_first_seq, triaged_urls
+
+    path = str(tmp_path / "urls")
+    write_keyed(spark.createDataFrame([], "url string, first_seq bigint"), path, 0, _smallest_first_seq)
+    assert triaged_urls(spark, path).count() == 0 and clean_reviews_table(spark, str(tmp_path / "none")).count() == 0
