@@ -6,11 +6,11 @@ documents may be alike; every link is confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheenlab.llm.common import parts, saved, table
@@ -25,6 +25,8 @@ SLOTS = 127
 BANDS, BAND_SLOTS = 21, 6
 #: Documents that may be alike are compared in blocks of about so many shingles and documents.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 1000
+#: So many documents of a cluster's largest group meet so many of each other group.
+HUB_DOCUMENTS, PROBES = 16, 4
 
 
 def super_minhash(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -122,7 +124,8 @@ def grouped(docs: DataFrame, percent: int = 80) -> DataFrame:
     group without naming it.
 
     Bands propose clusters of documents.  A cluster is cut into blocks.  Documents
-    are first compared inside their block; those that are then not in the
+    are first compared inside their block, and the groups found there are joined
+    through a few documents of each.  Those that are then not in the
     cluster's largest group are compared with the whole cluster.  A group that hangs
     together thus costs in proportion to its size, and no link between groups is lost.
     """
@@ -178,6 +181,8 @@ def _links(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     large = sets.where("blocks > 1").select("root", "node", "blocks")
     grouped_ = connected(inside.join(large.select(F.col("node").alias("a")), "a", "left_semi")).withColumnRenamed("root", "part")
     parted = saved(large.join(grouped_, "node", "left").withColumn("part", F.coalesce("part", "node")))
+    hubs = saved(_hub_links(sets, parted, compare))
+    parted, inside = _merged_parts(parted, hubs), inside.unionAll(hubs)
     counts = parted.groupBy("root", "part").count()
     main = counts.groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     apart = parted.join(main, "root").where("part != main").select("root", "node")
@@ -191,6 +196,34 @@ def _links(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return inside.unionAll(across)
 
 
+def _hub_links(sets: DataFrame, parted: DataFrame, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links between the largest group found inside a block and those of other blocks.
+
+    A few documents of every group meet a few of the largest one, its hub.  Groups of near copies thus
+    become one before anything is compared with a whole cluster.
+    """
+    sizes = parted.groupBy("root", "part").count().where("count > 1")
+    hub = sizes.groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("hub"))
+    nth = F.row_number().over(Window.partitionBy("root", "part").orderBy(F.xxhash64("node"), "node"))
+    few = parted.select("root", "node", "part").withColumn("nth", nth).where(F.col("nth") <= HUB_DOCUMENTS)
+    few = few.join(sizes.select("part"), "part", "left_semi").join(hub, "root").withColumn("own", F.col("part") == F.col("hub"))
+    few = few.where(F.col("own") | (F.col("nth") <= PROBES))
+    units = few.where("not own").groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS * 4).cast("int").alias("units"))
+    dealt = few.join(units, "root").withColumn("all", F.sequence(F.lit(0), F.col("units") - 1))
+    mine = F.array(F.pmod(F.xxhash64("node"), F.col("units")).cast("int"))
+    dealt = dealt.select("node", "root", F.explode(F.when(F.col("own"), F.col("all")).otherwise(mine)).alias("unit"))
+    met = dealt.join(sets.select("node", "shingles"), "node")
+    return met.groupBy("root", "unit").applyInArrow(compare, "a long, b long")
+
+
+def _merged_parts(parted: DataFrame, links: DataFrame) -> DataFrame:
+    """The same rows with linked parts made one."""
+    part = parted.select("node", "part")
+    ends = links.join(part.toDF("a", "x"), "a").join(part.toDF("b", "y"), "b").where("x != y")
+    merged = connected(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("part", "merged")
+    return saved(parted.join(merged, "part", "left").withColumn("part", F.coalesce("merged", "part")).drop("merged"))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of all documents at a similarity of 0.85."""
     return grouped(table(spark, tables_dir, "documents"), 85).drop("text_key")
