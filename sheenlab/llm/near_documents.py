@@ -27,6 +27,8 @@ BANDS, BAND_SLOTS = 21, 6
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 1000
 #: So many documents of a cluster's largest group meet so many of each other group.
 HUB_DOCUMENTS, PROBES = 16, 4
+#: A table of three numbers a row is sent to all tasks up to so many rows, five megabytes.
+SENT_ROWS = 200_000
 
 
 def super_minhash(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -211,7 +213,9 @@ def _hub_links(sets: DataFrame, parted: DataFrame, compare: Callable[[pa.Table],
     units = few.where("not own").groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS * 4).cast("int").alias("units"))
     dealt = few.join(units, "root").withColumn("all", F.sequence(F.lit(0), F.col("units") - 1))
     mine = F.array(F.pmod(F.xxhash64("node"), F.col("units")).cast("int"))
-    dealt = dealt.select("node", "root", F.explode(F.when(F.col("own"), F.col("all")).otherwise(mine)).alias("unit"))
+    dealt = saved(dealt.select("node", "root", F.explode(F.when(F.col("own"), F.col("all")).otherwise(mine)).alias("unit")))
+    if dealt.count() <= SENT_ROWS:  # the sets then stay where they are
+        dealt = F.broadcast(dealt)
     met = dealt.join(sets.select("node", "shingles"), "node")
     return met.groupBy("root", "unit").applyInArrow(compare, "a long, b long")
 
