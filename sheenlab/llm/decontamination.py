@@ -53,6 +53,7 @@ class TestSuffixes:
         self.ids = [item for item, _ in items]
         self.lengths = np.concatenate(lengths) if lengths else np.empty(0, dtype=np.int64)
         self.owners = np.concatenate(owners) if owners else np.empty(0, dtype=np.int64)
+        self.places = np.concatenate([own - own[0] for own in at]) if at else np.empty(0, dtype=np.int64)  # in their items
         self.shortest = int(self.lengths.min()) if len(self.lengths) else 0
         if at:
             grid = self._grid(numbers, np.concatenate(at))
@@ -74,18 +75,18 @@ class TestSuffixes:
     def _keys(self, grid: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(grid.astype(">u4")).view(f"S{4 * self.window}").ravel()
 
-    def search(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All (start, end, item) of windows that occur in the texts; ``first`` has each text's first word."""
+    def search(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All (start, end, item, place in the item) of windows that occur in the texts; ``first`` has each text's first word."""
         none = np.empty(0, dtype=np.int64)
         if not len(self.lengths) or not len(words):
-            return none, none, none
+            return none, none, none, none
         spaced = np.zeros(len(words) + len(first), dtype=np.int64)  # a 0 after each text, so that no suffix goes on into the next
         place = np.arange(len(words)) + np.repeat(np.arange(len(first) - 1), np.diff(first))
         spaced[place] = self.number(words)
         known = np.concatenate([[0], np.cumsum(spaced > 0)])
         starts = np.flatnonzero(known[self.shortest :] - known[: -self.shortest] == self.shortest)  # others match nothing
         if not len(starts):
-            return none, none, none
+            return none, none, none, none
         back = np.full(len(spaced), -1)
         back[place] = np.arange(len(words))
         keys = self._keys(self._grid(spaced, starts))
@@ -96,18 +97,26 @@ class TestSuffixes:
         which = np.repeat(np.arange(len(found)), found)
         within = np.arange(len(which)) - np.repeat(np.cumsum(found) - found, found)
         start = back[starts[suffixes[low[which] + within]]]
-        return start, start + self.lengths[which], self.owners[which]
+        return start, start + self.lengths[which], self.owners[which], self.places[which]
 
 
-def _longest(start: np.ndarray, end: np.ndarray, item: np.ndarray) -> list[tuple[int, int, int]]:
-    """Windows of one document, joined where they overlap in the same item: (item, start, end)."""
-    out: list[list[int]] = []
-    for i in np.lexsort((start, item)).tolist():
-        if out and out[-1][0] == item[i] and start[i] < out[-1][2]:
-            out[-1][2] = max(out[-1][2], int(end[i]))
+def _longest(start: np.ndarray, end: np.ndarray, item: np.ndarray, place: np.ndarray) -> list[tuple[int, int, int]]:
+    """Longest runs of one document that stand in an item as they are: (item, start, end), none inside another of its item.
+
+    Windows join if they follow each other in the item as they do in the document.
+    """
+    runs: list[list[int]] = []
+    apart = start - place
+    for i in np.lexsort((start, apart, item)).tolist():
+        if runs and runs[-1][0] == item[i] and runs[-1][3] == apart[i] and start[i] <= runs[-1][2]:
+            runs[-1][2] = max(runs[-1][2], int(end[i]))
         else:
-            out.append([int(item[i]), int(start[i]), int(end[i])])
-    return [tuple(x) for x in out]
+            runs.append([int(item[i]), int(start[i]), int(end[i]), int(apart[i])])
+    out: list[tuple[int, int, int]] = []
+    for own, a, b, _ in sorted(runs, key=lambda r: (r[0], r[1], -r[2])):
+        if not out or out[-1][0] != own or b > out[-1][2]:
+            out.append((own, a, b))
+    return out
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[str, str]]]:
@@ -129,8 +138,8 @@ def contamination(docs: DataFrame, items: DataFrame, text: str = "text", window:
     ``items`` has ``item_id`` and ``text``.  Words are runs of letters and digits,
     A-Z lower-cased.  A document word is hit if it lies in an occurrence of
     ``window`` consecutive words of an item, or of a shorter item's whole text.
-    Adds ``n_words``, ``n_hit``, ``item_ids`` (sorted as strings), ``matches`` (longest runs of
-    hit words of one item) and ``contaminated``: whether at least a twentieth of
+    Adds ``n_words``, ``n_hit``, ``item_ids`` (sorted as strings), ``matches`` (longest runs
+    that an item has word for word) and ``contaminated``: whether at least a twentieth of
     the words are hit.  Input columns of those names are replaced.
 
     Null and empty texts have no words and are clean.  Items without an id or
@@ -193,14 +202,14 @@ def _searcher(spark: SparkSession, block: list[tuple[str, str]], text: str, wind
         tests = sent.value
         for batch in parts(batches, text):
             words, first = hashed_words(*text_bytes(batch.column(text)), ALPHANUMERIC)
-            start, end, item = tests.search(words, first)
+            start, end, item, place = tests.search(words, first)
             doc = np.searchsorted(first, start, side="right") - 1
             order = np.argsort(doc, kind="stable")
-            start, end, item, doc = start[order], end[order], item[order], doc[order]
+            start, end, item, place, doc = start[order], end[order], item[order], place[order], doc[order]
             hits, ids, matches = (batch.column(len(kept) + i).to_pylist() for i in (1, 2, 3))
             for i in np.unique(doc).tolist():
                 a, b = np.searchsorted(doc, [i, i + 1])
-                own = _longest(start[a:b] - first[i], end[a:b] - first[i], item[a:b])
+                own = _longest(start[a:b] - first[i], end[a:b] - first[i], item[a:b], place[a:b])
                 hits[i] = _union([(s["a"], s["b"]) for s in hits[i]] + [(x[1], x[2]) for x in own])
                 hits[i] = [{"a": x, "b": y} for x, y in hits[i]]
                 ids[i] = sorted({*ids[i], *(tests.ids[x[0]] for x in own)})
@@ -213,7 +222,6 @@ def _searcher(spark: SparkSession, block: list[tuple[str, str]], text: str, wind
     return work
 
 
-
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words, hit words, items and verdict of every document against the whole benchmark."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
