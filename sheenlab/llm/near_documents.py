@@ -6,7 +6,7 @@ documents may be alike; every link is confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ BANDS, BAND_SLOTS = 21, 6
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 1000
 #: So many documents of a cluster's largest group meet so many of each other group.
 HUB_DOCUMENTS, PROBES = 16, 4
-#: A table of three numbers a row is sent to all tasks up to so many rows, five megabytes.
+#: A table of five numbers a row is sent to all tasks up to so many rows, eight megabytes.
 SENT_ROWS = 200_000
 
 
@@ -183,8 +183,10 @@ def _links(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     large = sets.where("blocks > 1").select("root", "node", "blocks")
     grouped_ = connected(inside.join(large.select(F.col("node").alias("a")), "a", "left_semi")).withColumnRenamed("root", "part")
     parted = saved(large.join(grouped_, "node", "left").withColumn("part", F.coalesce("part", "node")))
-    hubs = saved(_hub_links(sets, parted, compare))
-    parted, inside = _merged_parts(parted, hubs), inside.unionAll(hubs)
+    hubs = saved(_hub_links(sets, parted, percent))
+    merged = hubs.where("part is not null").select("part", "hub").distinct()
+    parted = parted.join(merged, "part", "left").withColumn("part", F.coalesce("hub", "part")).drop("hub")
+    inside = inside.unionAll(hubs.select("a", "b"))
     counts = parted.groupBy("root", "part").count()
     main = counts.groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     apart = parted.join(main, "root").where("part != main").select("root", "node")
@@ -198,12 +200,24 @@ def _links(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return inside.unionAll(across)
 
 
-def _hub_links(sets: DataFrame, parted: DataFrame, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+def _hub_links(sets: DataFrame, parted: DataFrame, percent: int) -> DataFrame:
     """Links between the largest group found inside a block and those of other blocks.
 
     A few documents of every group meet a few of the largest one, its hub.  Groups of near copies thus
-    become one before anything is compared with a whole cluster.
+    become one before anything is compared with a whole cluster.  Besides each link's ends, rows have the
+    ``part`` that joins the ``hub``, if one does.
     """
+
+    def compare(unit: pa.Table) -> pa.Table:
+        node, part, hub = (unit[c].to_numpy() for c in ("node", "part", "hub"))
+        shingles = unit["shingles"].combine_chunks()
+        ends, flat = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        root = labels(len(node), *similar_pairs([flat[x:y] for x, y in zip(ends, ends[1:], strict=False)], percent))
+        some = root != np.arange(len(node))
+        joins = np.isin(root, root[part == hub]) & (part != hub)
+        either = some | joins
+        return pa.table({"a": node[either], "b": node[root[either]], "part": pa.array(part[either], mask=~joins[either]), "hub": hub[either]})
+
     sizes = parted.groupBy("root", "part").count().where("count > 1")
     hub = sizes.groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("hub"))
     nth = F.row_number().over(Window.partitionBy("root", "part").orderBy(F.xxhash64("node"), "node"))
@@ -213,19 +227,11 @@ def _hub_links(sets: DataFrame, parted: DataFrame, compare: Callable[[pa.Table],
     units = few.where("not own").groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS * 4).cast("int").alias("units"))
     dealt = few.join(units, "root").withColumn("all", F.sequence(F.lit(0), F.col("units") - 1))
     mine = F.array(F.pmod(F.xxhash64("node"), F.col("units")).cast("int"))
-    dealt = saved(dealt.select("node", "root", F.explode(F.when(F.col("own"), F.col("all")).otherwise(mine)).alias("unit")))
+    dealt = saved(dealt.select("node", "root", "part", "hub", F.explode(F.when(F.col("own"), F.col("all")).otherwise(mine)).alias("unit")))
     if dealt.count() <= SENT_ROWS:  # the sets then stay where they are
         dealt = F.broadcast(dealt)
     met = dealt.join(sets.select("node", "shingles"), "node")
-    return met.groupBy("root", "unit").applyInArrow(compare, "a long, b long")
-
-
-def _merged_parts(parted: DataFrame, links: DataFrame) -> DataFrame:
-    """The same rows with linked parts made one."""
-    part = parted.select("node", "part")
-    ends = links.join(part.toDF("a", "x"), "a").join(part.toDF("b", "y"), "b").where("x != y")
-    merged = connected(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("part", "merged")
-    return saved(parted.join(merged, "part", "left").withColumn("part", F.coalesce("merged", "part")).drop("merged"))
+    return met.groupBy("root", "unit").applyInArrow(compare, "a long, b long, part long, hub long")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
