@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sheenlab.llm.common import saved, table
 
-#: Shorter lines count as repeated only if they are equal.
+#: Shorter lines count as repeated only if they are equal to an earlier one.
 LEAST_WORDS = 8
 
 #: Size of the filter that holds the halves which several lines share.
@@ -36,7 +36,7 @@ def _half_keys(line: Column, words: Column) -> Column:
 
     half = F.shiftright(words, 1)
     keys = F.when(words % 2 == 1, F.array(*halves(half))).otherwise(F.array(*halves(half), *halves(half - 1)))
-    return F.when(words >= LEAST_WORDS, keys)
+    return F.when(words >= LEAST_WORDS - 1, keys)  # a line one word shorter may be what a longer one repeats
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def _within_one_word(lines: DataFrame) -> DataFrame:
     def part(salt: int, at: Column) -> Column:  # 39 bits, so that sums of millions of words don't overflow
         return F.shiftrightunsigned(F.xxhash64(F.lit(salt), at, "word"), 25)
 
-    words = firsts.select("number", F.posexplode(F.transform(F.split("raw", " "), lambda w: F.xxhash64(w))).alias("at", "word"))
+    hashes = F.transform(F.split("raw", " "), lambda w: F.xxhash64(w))
+    words = firsts.select("number", (F.size(hashes) < LEAST_WORDS).alias("short"), F.posexplode(hashes).alias("at", "word"))
     line = Window.partitionBy("number")
     until = line.orderBy("at")
     # The hash of a line is a sum over words and their places; without word i, all later words are one place nearer.
@@ -106,16 +107,17 @@ def _within_one_word(lines: DataFrame) -> DataFrame:
         for s in (1, 2)
     ]
     wholes = [F.sum(part(s, F.col("at"))).over(line) for s in (1, 2)]
-    summed = words.select("number", "at", *[c.alias(f"rest{i + 1}") for i, c in enumerate(rests)], *[c.alias(f"whole{i + 1}") for i, c in enumerate(wholes)])
+    summed = words.select("number", "short", "at", *[c.alias(f"rest{i + 1}") for i, c in enumerate(rests)], *[c.alias(f"whole{i + 1}") for i, c in enumerate(wholes)])
     variant = F.struct("at", "rest1", "rest2")
     whole = F.struct(F.lit(-1).alias("at"), F.col("whole1").alias("rest1"), F.col("whole2").alias("rest2"))
-    variants = summed.select("number", F.explode(F.when(F.col("at") == 0, F.array(variant, whole)).otherwise(F.array(variant))).alias("v")).select("number", "v.*")
+    made = F.when(F.col("short"), F.when(F.col("at") == 0, F.array(whole))).when(F.col("at") == 0, F.array(variant, whole)).otherwise(F.array(variant))
+    variants = summed.select("number", "short", F.explode(made).alias("v")).select("number", "short", "v.*")
     # Equal variants: the same word is missing from both lines, or from one of them.
     rest = Window.partitionBy("rest1", "rest2")
     same_place = F.min("number").over(Window.partitionBy("rest1", "rest2", "at"))
     least_whole, least_cut = F.min(F.when(F.col("at") < 0, F.col("number"))).over(rest), F.min(F.when(F.col("at") >= 0, F.col("number"))).over(rest)
     other = F.when(F.col("at") < 0, least_cut).otherwise(least_whole)
-    later = variants.select("number", F.least(same_place, other).alias("first")).where("first < number").select("number").distinct()
+    later = variants.select("number", F.least(same_place, other).alias("first")).where("first < number and not short").select("number").distinct()
     return firsts.join(later, "number", "left_semi").select("key1", "key2")
 
 

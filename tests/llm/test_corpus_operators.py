@@ -59,6 +59,36 @@ def test_lines_keep_the_earliest(spark):
     assert found == {1: rows[0][1], 2: "\nshort lines", 3: "new", 4: None, 5: "", 6: "a b d c e f g h"}
 
 
+def _one_word_apart(a: list[str], b: list[str]) -> bool:
+    def cut(words: list[str]) -> list[list[str]]:
+        return [words[:i] + words[i + 1 :] for i in range(len(words))]
+
+    return a in cut(b) or b in cut(a) or (len(a) == len(b) and any(x == y for x, y in zip(cut(a), cut(b), strict=True)))
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    """Lines of six to ten words from few words, so that many are one edit apart; with repeats, nulls and odd spaces."""
+    pick = random.Random(4)
+    base = [[pick.choice("abcd") for _ in range(pick.randint(6, 10))] for _ in range(40)]
+    texts = []
+    for _ in range(60):
+        chosen = [list(pick.choice(base)) for _ in range(4)]
+        for words in chosen:
+            at = pick.randrange(len(words))
+            words[at : at + pick.randint(0, 1)] = pick.choice([[], ["x"], [words[at]]])
+        texts.append("\n".join(pick.choice(["", " ", "\t"]) + " ".join(w) for w in chosen))
+    rows = [(i, t) for i, t in enumerate([*texts, None, "", texts[0], "a b c d e f g", "a b c d e f g h", "a b c d e f"])]
+    seen, expected = [], set()
+    for i, text in rows:
+        for at, line in enumerate((text or "").split("\n")):
+            words = line.split()
+            if words and any(words == other or (len(words) >= 8 and _one_word_apart(words, other)) for other in seen):
+                expected.add((i, at))
+            seen.append(words)
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {(r.doc_id, r.line) for r in found} == expected and (64, 0) in expected and len(expected) < 240
+
+
 def test_contamination_equals_window_search(spark, docs):
     base = _words(1, 120)
     items = [("a", " ".join(base[10:40])), ("b", "one, two!"), ("c", None), ("d", "..."), ("e", " ".join(base[100:112]))]
