@@ -8,6 +8,7 @@ meet in that table, and their cosine is computed from the original vectors.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,46 +26,71 @@ SAMPLE_VECTORS = 10_000
 BLOCK = 1024
 #: Chance to find a pair that is just similar enough.
 RECALL = 0.99
+#: A bucket's number holds the vectors' length above so many bits, so that lengths don't mix.
+LENGTH_SHIFT = 40
 
 
 @dataclass
 class Codes:
-    """Rotations of centred vectors whose signs are the bits, ``chunk`` bits to a table."""
+    """Rotations of moved vectors whose signs are the bits, ``chunk`` bits to a table."""
 
-    mean: np.ndarray
+    middle: np.ndarray
     rotations: list[np.ndarray]
     chunk: int
     tables: int
 
     def chunks(self, unit: np.ndarray) -> np.ndarray:
         """The number of each vector's bucket in each table."""
-        bits = np.concatenate([(unit - self.mean) @ r > 0 for r in self.rotations], axis=1)[:, : self.chunk * self.tables]
+        bits = np.concatenate([(unit - self.middle) @ r > 0 for r in self.rotations], axis=1)[:, : self.chunk * self.tables]
         return bits.reshape(len(unit), self.tables, self.chunk) @ (1 << np.arange(self.chunk, dtype=np.int64))
 
 
-def plan_tables(vectors: int, cosine: float) -> tuple[int, int]:
-    """Bits in a chunk, so that a bucket holds a few hundred of so many vectors, and the tables that then reach RECALL."""
-    chunk = max(8, math.ceil(math.log2(max(vectors, 1) / 256)))
-    share = (1 - math.acos(cosine) / math.pi) ** chunk  # of pairs at this cosine that agree in one table
-    return chunk, math.ceil(math.log(1 - RECALL) / math.log(1 - share))
+def chunk_bits(vectors: int) -> int:
+    """Bits in a chunk, so that a bucket of balanced codes holds a few hundred of so many vectors."""
+    return max(8, math.ceil(math.log2(max(vectors, 1) / 256)))
+
+
+def tables_needed(squared: np.ndarray, chunk: int, cosine: float) -> float:
+    """Tables that find RECALL of the pairs at this cosine, infinite if no number does.
+
+    ``squared`` has squared distances of sampled unit vectors from the middle, as seen from which the
+    bits are taken.  The nearer a pair is to the middle, the wider its angle there, and the fewer bits it shares.
+    """
+    angle = np.arccos(np.clip(1 - (1 - cosine) / np.maximum(squared, 1e-9), -1, 1))
+    missed = 1 - (1 - angle / np.pi) ** chunk  # by one table
+    high = next((1 << i for i in range(40) if (missed ** (1 << i)).mean() <= 1 - RECALL), None)
+    return high and bisect_left(range(high), RECALL - 1, key=lambda n: -(missed**n).mean()) or math.inf
+
+
+def _rotation(moved: np.ndarray, axes: np.ndarray, random: np.random.Generator, turns: int) -> np.ndarray:
+    """Turn the principal components towards their own signs, from a random start."""
+    rotation, _ = np.linalg.qr(random.normal(size=axes.shape))
+    principal = moved @ axes
+    for _ in range(turns):
+        left, _, right = np.linalg.svd(np.where(principal @ rotation > 0, 1.0, -1.0).T @ principal)
+        rotation = (left @ right).T
+    return axes @ rotation
 
 
 def learn_codes(sample: np.ndarray, vectors: int, cosine: float, turns: int = 30, seed: int = 3) -> Codes:
-    """Iterative quantisation: rotate principal components towards their own signs, from a new start for each rotation."""
-    chunk, tables = plan_tables(vectors, cosine)
-    mean = sample.mean(axis=0)
-    centred = sample - mean
-    _, axes = np.linalg.eigh(centred.T @ centred)
-    random, rotations, bits = np.random.default_rng(seed), [], 0
-    while bits < chunk * tables:
-        rotation, _ = np.linalg.qr(random.normal(size=(len(mean), len(mean))))
-        principal = centred @ axes
-        for _ in range(turns):
-            left, _, right = np.linalg.svd(np.where(principal @ rotation > 0, 1.0, -1.0).T @ principal)
-            rotation = (left @ right).T
-        rotations.append(axes @ rotation)
-        bits += len(mean)
-    return Codes(mean, rotations, chunk, tables)
+    """Iterative quantisation, with a new start for each rotation.
+
+    Seen from their mean, vectors spread best over the buckets, but where all of them lie close
+    together, too few pairs would agree in a table.  So the mean or the origin is
+    taken, whichever makes fewer comparisons for the same recall.
+    """
+    chunk, random, plans = chunk_bits(vectors), np.random.default_rng(seed), []
+    for middle in (sample.mean(axis=0), np.zeros(sample.shape[1])):
+        moved = sample - middle
+        tables = tables_needed((moved**2).sum(axis=1), chunk, cosine)
+        if tables < math.inf:
+            _, axes = np.linalg.eigh(moved.T @ moved)
+            codes = Codes(middle, [_rotation(moved, axes, random, turns)], min(chunk, len(middle)), 1)
+            _, sizes = np.unique(codes.chunks(sample), return_counts=True)
+            plans.append((tables * float((sizes / len(sample)) @ (sizes / len(sample))), tables, moved, axes, middle))
+    _, tables, moved, axes, middle = min(plans, key=lambda plan: plan[0])
+    rotations = [_rotation(moved, axes, random, turns) for _ in range(math.ceil(chunk * tables / len(middle)))]
+    return Codes(middle, rotations, chunk, int(tables))
 
 
 def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -82,8 +108,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``.  The result has ``vec_id``, ``n_links`` (other rows
     linked directly), ``component_id`` (smallest id reachable) and ``kept`` (the row's id is
     its component's).  Equal vectors are one node with a count, so copies cost
-    nothing.  Null and zero vectors, those with null or non-finite components, and
-    those whose length is not the most frequent one link with nothing.  Rows that
+    nothing.  Null and zero vectors and those with null or non-finite components
+    link with nothing.  Only vectors of equal length are compared, each length by codes of its own.  Rows that
     repeat an id are rows of their own.  Large buckets are compared in blocks that
     return counts and spanning edges, not pairs.
     """
@@ -93,12 +119,12 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     rows = vectors.select("vec_id", F.when(fine, F.transform("embedding", lambda x: x + F.lit(0).cast("float"))).alias("embedding"))
     grouped = rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
     nodes = saved(grouped).withColumn("node", F.monotonically_increasing_id())
-    sizes = nodes.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    same = nodes.where(F.size("embedding") == sizes["length"])
-    sample = same.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE_VECTORS).toArrow()
-    links = saved(_links(same, learn_codes(unit_vectors(sample["embedding"]), sizes["count"], cosine), cosine))
+    sizes = nodes.groupBy(F.size("embedding").alias("length")).count().where("count > 1").collect()  # one row a length
+    codes = {}
+    for length, count in sizes:
+        sample = nodes.where(F.size("embedding") == length).select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE_VECTORS).toArrow()
+        codes[length] = learn_codes(unit_vectors(sample["embedding"]), count, cosine)
+    links = saved(_links(nodes, codes, cosine))
     roots = connected(links.where("node != other").select(F.col("node").alias("a"), F.col("other").alias("b")))
     of = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = of.groupBy("root").agg(F.min("least").alias("component_id"))
@@ -114,16 +140,19 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
 
 
-def _links(nodes: DataFrame, codes: Codes, cosine: float) -> DataFrame:
+def _links(nodes: DataFrame, codes: dict[int, Codes], cosine: float) -> DataFrame:
     """For each node and unit of work: how many rows it links with, and another node of its part of the graph."""
-    sent = nodes.sparkSession.sparkContext.broadcast(codes)  # a few square matrices
+    sent = nodes.sparkSession.sparkContext.broadcast(codes)  # a few square matrices for each length
 
     def coded(batches):
         for batch in batches:
-            if batch.num_rows:
-                chunks = sent.value.chunks(unit_vectors(batch.column("embedding")))
+            lengths = batch.column("embedding").value_lengths().to_numpy()
+            for length in np.intersect1d(lengths, list(sent.value)):
+                rows = batch.filter(pa.array(lengths == length))
+                chunks = sent.value[int(length)].chunks(unit_vectors(rows.column("embedding")))
+                chunks += int(length) << LENGTH_SHIFT
                 made = pa.FixedSizeListArray.from_arrays(pa.array(chunks.ravel(), pa.int64()), chunks.shape[1])
-                yield pa.RecordBatch.from_arrays([*batch.columns, made.cast(pa.list_(pa.int64()))], names=[*batch.schema.names, "chunks"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, made.cast(pa.list_(pa.int64()))], names=[*rows.schema.names, "chunks"])
 
     narrow = nodes.select("node", "copies", "embedding")
     coded_nodes = saved(narrow.mapInArrow(coded, f"node long, copies long, embedding {dict(nodes.dtypes)['embedding']}, chunks array<bigint>"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sheenlab.llm import hard_negatives, nearest
+from sheenlab.llm import embeddings, hard_negatives, nearest
 
 ROWS = "vec_id long, label int, embedding array<float>, rank string, unit string, ids int"  # clashing column names
 ODD = [None, [0.0] * 12, [float("nan"), *[1.0] * 11], [None, *[1.0] * 11], [float("inf"), *[1.0] * 11], []]
@@ -102,3 +102,25 @@ def test_negatives_of_empty_tables(spark):
     empty = hard_negatives.mined(spark.createDataFrame([], ROWS), F.lit(True))
     assert empty.count() == 0 and len(empty.columns) == 6
     assert hard_negatives.mined(spark.createDataFrame(_rows(np.ones((3, 2)), np.ones(3)), ROWS), F.lit(False)).count() == 0
+
+
+def test_near_duplicates_are_found_around_a_common_mean_and_at_every_length(spark):
+    """The mean makes up 0.7 of the squared length; 400 pairs have a cosine of little more than 0.9."""
+    pick = np.random.default_rng(5)
+
+    def spread(n: int) -> np.ndarray:
+        grid = pick.normal(size=(n, 32))
+        return grid / np.linalg.norm(grid, axis=1, keepdims=True)
+
+    own = spread(2000)
+    own[:400] = 0.73 * own[400:800] + np.sqrt(1 - 0.73**2) * own[:400]
+    mean = spread(1)
+    grid = np.sqrt(0.7) * mean + np.sqrt(0.3) * own
+    rows = [(i, v.tolist()) for i, v in enumerate(grid)]
+    rows += [(5000 + i, [3.0, 1.0 + i / 10, 2.0]) for i in range(3)] + [(6000, [1.0, 0.0]), (6001, [1.0])]
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    unit = grid / np.linalg.norm(grid, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = np.array([found[i] for i in range(2000)])
+    assert links.sum() > 300 and (got <= links).all() and got.sum() >= 0.95 * links.sum()
+    assert [found[i] for i in (5000, 5001, 5002, 6000, 6001)] == [2, 2, 2, 0, 0]
