@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +239,23 @@ def test_shards_are_contiguous_and_balanced(spark):
     found = sharding.balanced_shards(rows, F.col("shard"), 8).groupBy("shard").agg(F.sum("size"), F.count("*"), F.max("slot")).collect()
     assert len(found) == 8 and all(abs(r[1] - 25500 / 8) <= 50 and r[2] == r[3] + 1 for r in found)
     assert sharding.balanced_shards(rows.limit(0), F.lit(1), 8).count() == 0
+
+
+def test_a_seed_in_very_many_places_joins_each_to_a_text_that_goes_on_like_it_for_longest(monkeypatch):
+    monkeypatch.setattr(passages, "LINK_ROWS", 4)  # so that the places of one seed fill several groups
+    rng = np.random.default_rng(5)
+    steps = rng.integers(0, 4, (600, 4))
+    follows = np.sort((steps << np.array([48, 32, 16, 0])).sum(axis=1))
+    text, x = rng.integers(0, 200, 600), np.arange(600, dtype=np.int32)
+    rows = pa.table({"seed": np.full(600, 7), "follows": follows, "text_key": text, "x": x})
+    found = pa.Table.from_batches(passages._links(iter(rows.to_batches(max_chunksize=9))))
+
+    def alike(a, b):
+        return sum(follows[a] >> bits == follows[b] >> bits for bits in (0, 16, 32, 48))
+
+    best = {}
+    for a, b in zip(found["x"].to_pylist(), found["y"].to_pylist(), strict=True):
+        assert text[a] != text[b]
+        for place in (a, b):
+            best[place] = max(best.get(place, 0), alike(a, b))
+    assert best == {a: max(alike(a, b) for b in range(600) if text[b] != text[a]) for a in range(600)}
