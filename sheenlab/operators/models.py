@@ -40,7 +40,11 @@ def as_training_rows(df: DataFrame) -> DataFrame:
 
 
 def train_forest(train: DataFrame, n_estimators: int = 80, max_depth: int = 4, seed: int = 42) -> RandomForestClassificationModel:
-    """Fit a random forest (features ``vec``, label ``target``); trees are grown in parallel on the executors."""
+    """Fit a random forest (features ``vec``, label ``target``); trees are grown in parallel on the executors.
+
+    A copy is returned since it lacks the training summary, which for two labels holds the session
+    and can't be sent to tasks once a query was observed.
+    """
     forest = RandomForestClassifier(
         featuresCol="vec",
         labelCol="target",
@@ -49,7 +53,7 @@ def train_forest(train: DataFrame, n_estimators: int = 80, max_depth: int = 4, s
         featureSubsetStrategy="sqrt",
         seed=seed,
     )
-    return forest.fit(as_training_rows(train))
+    return forest.fit(as_training_rows(train)).copy()
 
 
 def predict(model: RandomForestClassificationModel, rows: DataFrame, name: str = "prediction") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,9 @@ def recommendation_model_run(spark: SparkSession, tables_dir: str, settings: Tex
     if mean in (None, 0.0, 1.0):
         scored = rows.withColumn("score", F.lit(0.5 if mean is None else mean))
     else:
-        model = train_text_model(train, "label", settings)
-        save_model(model, f"{folder}/model")
-        scored = with_score(model, rows)
+        save_model(train_text_model(train, "label", settings), f"{folder}/model")
+        # A model fresh from training holds its session, which can't be sent to tasks once a query was observed.
+        scored = with_score(PipelineModel.load(f"{folder}/model"), rows)
     scored = scored.drop("terms")
     overwrite_table(scored.where("label is null").select("review_id", "score", (F.col("score") >= 0.5).alias("recommended")), f"{folder}/predicted")
     overwrite_table(scored.where("label is not null and split = 'test'").select("review_id", "label", "score"), f"{folder}/held_out")

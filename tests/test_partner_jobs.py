@@ -6,13 +6,15 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sheenlab.operators.bursts import bursts, rows_in_bursts
 from sheenlab.operators.history import known_before
 from sheenlab.operators.matching import best_matches, named, pieces
+from sheenlab.operators.models import predict, train_forest
 from sheenlab.operators.pairs import shared_counts
-from sheenlab.operators.text_models import ranking_quality
+from sheenlab.operators.text_models import TextModelSettings, ranking_quality
 from sheenlab.plans import recommendations
 from sheenlab.plans.partners import padded_barcode
 from sheenlab.session import job_folder
@@ -133,3 +135,19 @@ def test_a_model_without_both_labels_says_what_it_knows(spark, tmp_path, sf001,
     rows.write.parquet(f"{tmp_path}/product_reviews.parquet")
     held_out = recommendations.recommendation_model_run(spark, str(tmp_path)).collect()
     assert {r.score for r in held_out} <= {score} and bool(held_out) == (labels[0] is not None)
+
+
+def test_the_model_scores_after_an_observed_query(spark, tmp_path, sf001):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).collect()
+    schema = spark.read.parquet(f"{sf001}/product_reviews.parquet").schema
+    made = {"review_id": F.col("id"), "review_text": F.when(F.col("id") % 2 == 0, "good cream").otherwise("bad cream"), "is_recommended": (F.col("id") + 1) % 2}
+    rows = spark.range(40).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    rows.coalesce(1).write.parquet(f"{tmp_path}/product_reviews.parquet")
+    held_out = recommendations.recommendation_model_run(spark, str(tmp_path), TextModelSettings(buckets=16, iterations=2)).collect()
+    assert held_out and all((r.score > 0.5) == (r.label == 1) for r in held_out)
+
+
+def test_a_forest_of_two_labels_predicts_after_an_observed_query(spark):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).collect()
+    rows = spark.createDataFrame([(i, i % 2, [float(i % 2)] * 4) for i in range(20)], "sample_id long, label int, features array<double>")
+    assert all(r.label == r.prediction for r in predict(train_forest(rows, 3, 2), rows).collect())
