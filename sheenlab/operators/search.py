@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheenlab.session import checkpointed
 from sheenlab.sources.tables import overwrite_table, read_table
 
 K1, B = 1.2, 0.75
@@ -22,7 +23,7 @@ def search_terms(text: Column) -> Column:
 
 def write_index(texts: DataFrame, key: str, text: str, path: str) -> None:
     """Index the texts that are not null; replaces an index at ``path``."""
-    held = texts.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), search_terms(F.col(text)).alias("terms"))
+    held = checkpointed(texts.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), search_terms(F.col(text)).alias("terms")))
     corpus = held.agg(F.count("*").alias("texts"), F.avg(F.size("terms")).alias("mean_length"))
     overwrite_table(corpus, f"{path}/corpus")
     counted = held.select("key", F.size("terms").alias("length"), F.explode("terms").alias("term")).groupBy("term", "key", "length").agg(F.count("*").alias("uses"))
