@@ -33,8 +33,9 @@ def write_unseen(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write the rows of a batch that are new by ``row_digest``, to the batch's own partitions.
 
     Equal rows have the same ``load_day``, so only the folders of the batch's days are
-    opened, however many there are.  A row is kept however late it comes, and a replayed
-    batch replaces what it wrote before.
+    opened, however many there are.  Rows are brought together by day before they are written,
+    so a batch adds few files to each.  A row is kept however late it comes, and a replayed batch
+    replaces what it wrote before.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -43,6 +44,6 @@ def write_unseen(batch: DataFrame, path: str, batch_id: int) -> None:
     if known := [day for day in days if path_exists(spark, day)]:
         written = spark.read.option("basePath", path).schema(f"{DIGEST_COLUMN} string, {BATCH_COLUMN} bigint").parquet(*known)
         rows = rows.join(written.where(F.col(BATCH_COLUMN) < batch_id), DIGEST_COLUMN, "left_anti")
-    tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_id)).hint("rebalance", DAY_COLUMN)
     overwrite_table(tagged, path, partition_by=[DAY_COLUMN, BATCH_COLUMN], dynamic_partitions=True)
     batch.unpersist()

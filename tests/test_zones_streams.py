@@ -249,3 +249,16 @@ def test_streams_resume_after_a_stop(spark, odd, tmp_path, kind):
             F.count_if(~late).alias("n_reviews"), F.count_if(late).alias("n_late")
         )
         assert _multiset(reviews.daily_counts(spark, out)) == _multiset(want)
+
+
+def test_a_stream_batch_adds_one_small_file_to_each_day(spark, tmp_path):
+    from sheenlab.streaming.common import write_unseen
+
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(400).selectExpr("cast(id as string) as row_digest", "cast(id % 5 as string) as load_day")
+        write_unseen(rows, f"{tmp_path}/rows", 0)
+    finally:
+        spark.conf.unset(setting)
+    assert len(list(tmp_path.glob("rows/load_day=*/batch_id=0/*.parquet"))) == 5
