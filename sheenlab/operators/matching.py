@@ -2,14 +2,22 @@
 
 Comparing every name with every other one of its brand would cost the square of the
 largest brand.  Instead each name is looked up by its rarest pieces only: two names as
-similar as wanted always share one of those, so no match is lost.
+similar as wanted always share one of those, so no match is lost.  The more similar they must
+be, the fewer pieces that takes, so close matches are looked for first.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheenlab.session import checkpointed
+
+#: Similarities from which on a product is looked for first.
+FIRST_SHARES = (0.85, 0.7)
+
 
 def plain_name(name: Column) -> Column:
     """Lower-cased, with one space for each run of characters other than letters and digits, none at the ends."""
@@ -33,26 +41,54 @@ def named(rows: DataFrame, key: str, name: str, brand: str) -> DataFrame:
     return plain.where("key is not null and brand != '' and name != ''").withColumn("name", without_brand(F.col("name"), F.col("brand")))
 
 
+def coded(piece: Column) -> Column:
+    """Three characters as one number, which compares faster than text; different pieces have different numbers."""
+    first, second, third = (F.ascii(F.substring(piece, i, 1)).cast("bigint") for i in (1, 2, 3))
+    return (first * 2**21 + second) * 2**21 + third
+
+
+def similar(items: DataFrame, products: DataFrame, least: float) -> DataFrame:
+    """For each name of ``items``, the most similar product of its brand, if their similarity is ``least`` or more.
+
+    Both tables have ``pieces``, in one order for all names of a brand.
+    """
+
+    def by_rare_piece(names: DataFrame) -> DataFrame:
+        size = F.size("pieces")
+        needed = F.ceil(size * F.lit(least) - F.lit(1e-9))  # of them are in any name that is similar enough
+        return names.select("*", F.posexplode(F.slice("pieces", 1, (size - needed + 1).cast("int"))).alias("place", "piece"))
+
+    theirs = by_rare_piece(products).withColumnsRenamed({"name": "other", "pieces": "other_pieces", "place": "other_place"})
+    mine, other = F.size("pieces"), F.size("other_pieces")
+    enough = (mine + other) * F.lit(least / (1 + least)) - F.lit(1e-9)  # common pieces
+    left = F.least(mine - F.col("place"), other - F.col("other_place"))  # before their first common piece there is none
+    common = F.size(F.array_intersect("pieces", "other_pieces"))
+    pairs = by_rare_piece(items.drop("product")).join(theirs, ["brand", "piece"]).where((left >= enough) & (common >= enough))
+    compared = pairs.select("brand", "name", "product", (common / (mine + other - common)).alias("similarity"))
+    best = F.min_by(F.struct("product", "similarity"), F.struct(-F.col("similarity"), F.col("product")))
+    return compared.where(F.col("similarity") >= least).groupBy("brand", "name").agg(best.alias("best")).select("brand", "name", "best.*")
+
+
 def best_matches(items: DataFrame, products: DataFrame, least: float = 0.5) -> DataFrame:
     """For each distinct brand and name of ``items``, the most similar product of that brand.
 
     Both tables come from ``named``.  Similarity is the share of common pieces among all
     pieces of both names; ties go to the smallest product key.  Returns ``brand``, ``name``,
     ``product`` and ``similarity``, without names that match nothing.
+
+    Very similar products are looked for first: they share rarer pieces, so few pairs are
+    compared.  Only names without one are looked up again for less similar products.
     """
     products = products.groupBy("brand", "name").agg(F.min("key").alias("product"))
     wanted = items.select("brand", "name").distinct().join(products.select("brand").distinct(), "brand", "left_semi")
     offered = products.join(wanted.select("brand").distinct(), "brand", "left_semi")
     both = wanted.withColumn("product", F.lit(None).cast(dict(products.dtypes)["product"])).unionByName(offered)
-    split = both.select("*", F.explode(pieces(F.col("name"))).alias("piece"))
-    ranked = split.join(split.groupBy("piece").agg(F.count("*").alias("uses")), "piece")
-    sorted_ = ranked.groupBy("brand", "name", "product").agg(F.sort_array(F.collect_list(F.struct("uses", "piece")))["piece"].alias("pieces"))
-    needed = F.ceil(F.size("pieces") * F.lit(least) - F.lit(1e-9))  # of them are in any name that is similar enough
-    rare = sorted_.select("brand", "name", "product", F.explode(F.slice("pieces", 1, (F.size("pieces") - needed + 1).cast("int"))).alias("piece"))
-    left = rare.where("product is null").select("brand", "name", "piece")
-    right = rare.where("product is not null").select("brand", F.col("name").alias("other"), "product", "piece")
-    pairs = left.join(right, ["brand", "piece"]).select("brand", "name", "other", "product").distinct()
-    mine, theirs = pieces(F.col("name")), pieces(F.col("other"))
-    compared = pairs.withColumn("similarity", F.size(F.array_intersect(mine, theirs)) / F.size(F.array_union(mine, theirs)))
-    best = F.min_by(F.struct("product", "similarity"), F.struct(-F.col("similarity"), F.col("product")))
-    return compared.where(F.col("similarity") >= least).groupBy("brand", "name").agg(best.alias("best")).select("brand", "name", "best.*")
+    split = both.select("*", F.explode(F.transform(pieces(F.col("name")), coded)).alias("piece"))
+    ranked = split.join(split.groupBy("brand", "piece").agg(F.count("*").alias("uses")), ["brand", "piece"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "piece")))["piece"]
+    names = checkpointed(ranked.groupBy("brand", "name", "product").agg(rarest_first.alias("pieces")))
+    open_names, offered, found = names.where("product is null"), names.where("product is not null"), []
+    for share in (*(s for s in FIRST_SHARES if s > least), least):
+        found.append(checkpointed(similar(open_names, offered, share)))
+        open_names = open_names.join(found[-1], ["brand", "name"], "left_anti")
+    return reduce(DataFrame.unionByName, found)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sheenlab.operators.bursts import bursts, rows_in_bursts
 from sheenlab.operators.history import known_before
-from sheenlab.operators.matching import best_matches, named, pieces
+from sheenlab.operators.matching import best_matches, coded, named, pieces, similar
 from sheenlab.operators.models import predict, train_forest
 from sheenlab.operators.pairs import shared_counts
 from sheenlab.operators.text_models import TextModelSettings, ranking_quality
@@ -89,6 +89,22 @@ def test_matches_equal_a_comparison_of_all_names(spark):
         assert found == want and want
 
 
+def test_only_products_as_similar_as_asked_are_found(spark):
+    """Two products share four of six pieces with the name, one three of seven; the equal one is of another brand."""
+    rows = [("a", None, [1, 2, 3, 4, 5]), ("b", "P2", [2, 3, 4, 5, 6]), ("c", "P1", [2, 3, 4, 5, 6]), ("d", "P3", [3, 4, 5, 6, 7])]
+    rows = [("glow", *r) for r in rows] + [("dew", "e", "P0", [1, 2, 3, 4, 5])]
+    names = spark.createDataFrame(rows, "brand string, name string, product string, pieces array<long>")
+    items, products = names.where("product is null"), names.where("product is not null")
+    assert similar(items, products, 0.7).collect() == []
+    assert [tuple(r) for r in similar(items, products, 0.6).collect()] == [("glow", "a", "P1", pytest.approx(4 / 6))]
+
+
+def test_pieces_have_numbers_of_their_own(spark):
+    texts = ["abc", "acb", "cab", " ab", "ab ", "é😀a", "😀éa", "a😀é"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(coded(F.col("t"))).collect()
+    assert len({r[0] for r in found}) == len(texts)
+
+
 def test_brand_in_front_of_a_name_is_dropped(spark):
     rows = spark.createDataFrame([(1, "Glow: Rose  Serum", "GLOW"), (2, "Glowing Rose", "Glow"), (3, "Glow", "glow"), (4, None, "g"), (5, "!!", "g")], "i long, n string, b string")
     assert {(r.key, r.name) for r in named(rows, "i", "n", "b").collect()} == {(1, "rose serum"), (2, "glowing rose"), (3, "glow")}
