@@ -12,7 +12,7 @@ from sheenlab.operators.cleaning import clean_table
 from sheenlab.operators.feeds import parse_pages, unique_reviews
 from sheenlab.plans import zones
 from sheenlab.plans.requests import review_urls
-from sheenlab.sources.tables import read_csv, read_input, read_table, write_csv
+from sheenlab.sources.tables import read_csv, read_input, read_large_csv, read_table, write_csv
 from sheenlab.streaming import keyed, landing, reviews
 
 # A made-up review export with deliberately broken rows (wrong field counts, bad values).
@@ -105,6 +105,20 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_tasks_share_a_csv_file_with_line_breaks_in_fields(spark, tmp_path):
+    # Made-up texts: blocks of 200 bytes begin inside quotes, between line breaks and in the middle of long records.
+    texts = [None, "", 'say "hi"\nnew\r\nline', "\n\n", '"', ",", " a ", "naïve 😍", "long\n" * 30, '",\n"', "end\n", "\r\n"]
+    rows = [(i, texts[i % len(texts)], texts[i // len(texts) % len(texts)]) for i in range(150)]
+    write_csv(spark.createDataFrame(rows, "i int, a string, b string"), str(tmp_path / "out"), single_file=True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        back = read_large_csv(spark, str(tmp_path / "out"), "i int, a string, b string")
+        assert sorted(map(tuple, back.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def _stage(df, order, folder, parts=4):
     df.repartitionByRange(parts, F.col(order).asc_nulls_first()).write.parquet(folder)
     files = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
