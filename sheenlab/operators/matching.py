@@ -3,7 +3,8 @@
 Comparing every name with every other one of its brand would cost the square of the
 largest brand.  Instead each name is looked up by its rarest pieces only: two names as
 similar as wanted always share one of those, so no match is lost.  The more similar they must
-be, the fewer pieces that takes, so close matches are looked for first.
+be, the fewer pieces that takes, so close matches are looked for first.  Most names that share
+a rare piece differ in many others, which a few bits for each name tell before pieces are compared.
 """
 
 from __future__ import annotations
@@ -47,23 +48,37 @@ def coded(piece: Column) -> Column:
     return (first * 2**21 + second) * 2**21 + third
 
 
+def marks(names: str) -> list[Column]:
+    """Two numbers for a list of pieces, in whose 128 bits each piece sets one."""
+    bit = "if((xxhash64(p) & 64) = {half}, shiftleft(1L, cast(xxhash64(p) & 63 as int)), 0L)"
+    return [F.expr(f"aggregate({names}, 0L, (bits, p) -> bits | {bit.format(half=half)})") for half in (0, 64)]
+
+
+def most_common(size: Column, marked: list[str], others: list[str]) -> Column:
+    """No fewer than the pieces that two names share: a bit that only the first has set stands for a piece that the second lacks."""
+    return size - sum(F.bit_count(F.col(m).bitwiseAND(F.bitwise_not(o))) for m, o in zip(marked, others, strict=True))
+
+
 def similar(items: DataFrame, products: DataFrame, least: float) -> DataFrame:
     """For each name of ``items``, the most similar product of its brand, if their similarity is ``least`` or more.
 
     Both tables have ``pieces``, in one order for all names of a brand.
     """
 
+    bits, other_bits = ["low", "high"], ["other_low", "other_high"]
+
     def by_rare_piece(names: DataFrame) -> DataFrame:
+        names = names.withColumns(dict(zip(bits, marks("pieces"))))
         size = F.size("pieces")
         needed = F.ceil(size * F.lit(least) - F.lit(1e-9))  # of them are in any name that is similar enough
         return names.select("*", F.posexplode(F.slice("pieces", 1, (size - needed + 1).cast("int"))).alias("place", "piece"))
 
-    theirs = by_rare_piece(products).withColumnsRenamed({"name": "other", "pieces": "other_pieces", "place": "other_place"})
+    theirs = by_rare_piece(products).withColumnsRenamed({"name": "other", "pieces": "other_pieces", "place": "other_place"} | dict(zip(bits, other_bits)))
     mine, other = F.size("pieces"), F.size("other_pieces")
     enough = (mine + other) * F.lit(least / (1 + least)) - F.lit(1e-9)  # common pieces
     left = F.least(mine - F.col("place"), other - F.col("other_place"))  # before their first common piece there is none
     common = F.size(F.array_intersect("pieces", "other_pieces"))
-    pairs = by_rare_piece(items.drop("product")).join(theirs, ["brand", "piece"]).where((left >= enough) & (common >= enough))
+    pairs = by_rare_piece(items.drop("product")).join(theirs, ["brand", "piece"]).where((left >= enough) & (most_common(mine, bits, other_bits) >= enough) & (common >= enough))
     compared = pairs.select("brand", "name", "product", (common / (mine + other - common)).alias("similarity"))
     best = F.min_by(F.struct("product", "similarity"), F.struct(-F.col("similarity"), F.col("product")))
     return compared.where(F.col("similarity") >= least).groupBy("brand", "name").agg(best.alias("best")).select("brand", "name", "best.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sheenlab.operators.bursts import bursts, rows_in_bursts
 from sheenlab.operators.history import known_before
-from sheenlab.operators.matching import best_matches, coded, named, pieces, similar
+from sheenlab.operators.matching import best_matches, coded, marks, most_common, named, pieces, similar
 from sheenlab.operators.models import predict, train_forest
 from sheenlab.operators.pairs import shared_counts
 from sheenlab.operators.text_models import TextModelSettings, ranking_quality
@@ -99,6 +99,18 @@ def test_only_products_as_similar_as_asked_are_found(spark):
     assert [tuple(r) for r in similar(items, products, 0.6).collect()] == [("glow", "a", "P1", pytest.approx(4 / 6))]
 
 
+def test_marks_rule_out_most_unlike_names_and_no_like_ones(spark):
+    pick = random.Random(4)
+    rows = [(pick.sample(range(10**6), 20), pick.sample(range(10**6), 20), pick.randint(0, 20)) for _ in range(300)]
+    rows = [(a, a[:n] + b[n:], len(set(a) & set(a[:n] + b[n:]))) for a, b, n in rows]
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>, common int")
+    marked = pairs.withColumns(dict(zip("pqrs", marks("a") + marks("b"), strict=True)))
+    found = marked.select("common", most_common(F.size("a"), ["p", "q"], ["r", "s"]).alias("most")).collect()
+    assert all(r.most >= r.common for r in found)
+    unlike = [r for r in found if r.common < 7]  # names half alike share 14 of 20 pieces
+    assert sum(r.most < 14 for r in unlike) > 0.9 * len(unlike)
+
+
 def test_pieces_have_numbers_of_their_own(spark):
     texts = ["abc", "acb", "cab", " ab", "ab ", "é😀a", "😀éa", "a😀é"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(coded(F.col("t"))).collect()
